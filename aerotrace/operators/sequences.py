@@ -48,17 +48,23 @@ def running_sum(df: DataFrame, keys, bucket: str, order_cols, value: str, out: s
     )
 
 
-def previous_in_order(df: DataFrame, keys, bucket: str, order_col: str, value_cols, prefix: str = "prev_") -> DataFrame:
+def previous_in_order(
+    df: DataFrame, keys, bucket: str, order_col: str, value_cols, prefix: str = "prev_", reverse: bool = False
+) -> DataFrame:
     """Adds ``prefix + c`` for ``order_col`` and each of ``value_cols``: the values of the previous
-    row of the same ``keys`` in ``order_col`` order (null for the first row). ``order_col`` should
-    be unique within a key and non-null; ``bucket`` names a column of ``df``."""
+    row of the same ``keys`` in ``order_col`` order (null for the first row); with ``reverse``
+    the next row instead. ``order_col`` should be unique within a key and non-null; ``bucket``
+    names a column of ``df``."""
     keys = list(keys)
     carried = [order_col] + [c for c in value_cols if c != order_col]
     packed = F.struct(*[F.col(c) for c in carried])
-    within = Window.partitionBy(*keys, bucket).orderBy(F.col(order_col))
+    direction = F.col(order_col).desc() if reverse else F.col(order_col).asc()
+    within = Window.partitionBy(*keys, bucket).orderBy(direction)
     local = df.withColumn("_prev_local", F.lag(packed).over(within))
-    lasts = df.groupBy(*keys, bucket).agg(F.max(F.struct(F.col(order_col).alias("_o"), packed.alias("_v"))).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_last())
+    edge = F.min if reverse else F.max
+    lasts = df.groupBy(*keys, bucket).agg(edge(F.struct(F.col(order_col).alias("_o"), packed.alias("_v"))).alias("_last"))
+    bucket_order = F.col(bucket).desc_nulls_first() if reverse else F.col(bucket).asc_nulls_last()
+    across = Window.partitionBy(*keys).orderBy(bucket_order)
     prev_bucket = lasts.select(*keys, bucket, F.lag(F.col("_last._v")).over(across).alias("_prev_bucket"))
     joined = local.join(prev_bucket, _null_safe_on(local, prev_bucket, keys + [bucket]))
     prev = F.coalesce(local["_prev_local"], prev_bucket["_prev_bucket"])
