@@ -33,7 +33,7 @@ def haversine(lat1, lon1, lat2, lon2) -> str:
         f"(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin(radians({lon2} - {lon1}) / 2), 2))"
     )
-    ac = f"least(greatest({a}, 0.0), 1.0)"
+    ac = f"(CASE WHEN {a} IS NOT NULL THEN least(greatest({a}, 0.0), 1.0) END)"
     return f"(6371.0 * 2.0 * atan2(sqrt({ac}), sqrt(1.0 - {ac})))"
 
 

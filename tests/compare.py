@@ -45,3 +45,23 @@ def assert_same_rows(actual, expected, digits=6, ordered=False):
         missing = list((ce - ca).elements())[:5]
         extra = list((ca - ce).elements())[:5]
         raise AssertionError(f"sizes {len(a)} vs {len(e)}; missing {missing}; unexpected {extra}")
+
+
+def assert_rows_by_key(actual, expected, nkeys, abs_tol):
+    """Rows matched on their first ``nkeys`` values; other numbers may differ by ``abs_tol``
+    (half-even rounding of a decimal tie can differ in the last kept digit between engines)."""
+    def index(rows):
+        out = {}
+        for r in rows:
+            out.setdefault(tuple(_norm(v, 9) for v in r[:nkeys]), []).append(r[nkeys:])
+        return out
+
+    a, e = index(actual), index(expected)
+    assert set(a) == set(e), f"keys differ: missing {list(set(e) - set(a))[:5]}, unexpected {list(set(a) - set(e))[:5]}"
+    for k in e:
+        assert len(a[k]) == len(e[k]) == 1, f"key {k} not unique"
+        for x, y in zip(a[k][0], e[k][0]):
+            if isinstance(x, float) and isinstance(y, float):
+                assert abs(x - y) <= abs_tol, f"{k}: {a[k][0]} vs {e[k][0]}"
+            else:
+                assert _norm(x, 9) == _norm(y, 9), f"{k}: {a[k][0]} vs {e[k][0]}"
