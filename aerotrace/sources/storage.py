@@ -33,10 +33,15 @@ def fresh_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return it with a short plan.
+    """Write ``df`` as Parquet into a new folder under the shared checkpoint root and return
+    the table read back, so its plan starts at the files.
 
     Iterative jobs call this every few rounds so plans stay small and a lost executor
-    recomputes from the checkpoint, not from the first round.
+    recomputes from the last written round, not from the first. Unlike
+    ``DataFrame.checkpoint`` this computes ``df`` once. The folders are left in place: the
+    returned frame reads from them.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
