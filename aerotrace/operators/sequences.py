@@ -31,21 +31,33 @@ def running_sum(df: DataFrame, keys, bucket: str, order_cols, value: str, out: s
     """Adds ``out``: the sum of ``value`` over all rows of the same ``keys`` up to and including
     this one, in ``order_cols`` order (ascending, nulls last; ties in an arbitrary but fixed order).
     ``bucket`` names a column of ``df``."""
+    return running_agg(df, keys, bucket, order_cols, value, out, "sum", True)
+
+
+def running_agg(df: DataFrame, keys, bucket: str, order_cols, value: str, out: str, how: str = "sum",
+                include_current: bool = True) -> DataFrame:
+    """Adds ``out``: ``how`` ('sum' or 'max') of ``value`` over the rows of the same ``keys`` before
+    this one (and this one when ``include_current``) in ``order_cols`` order. Runs per (key,
+    bucket) plus an offset from a window over per-bucket totals. Null when no row precedes
+    (for 'max'), 0 (for 'sum')."""
     keys = list(keys)
-    within = Window.partitionBy(*keys, bucket).orderBy(*_order(order_cols)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = df.withColumn("_local", F.sum(value).over(within))
-    totals = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_bucket_total"))
+    agg = {"sum": F.sum, "max": F.max}[how]
+    combine = (lambda a, b: a + b) if how == "sum" else (lambda a, b: F.greatest(a, b))
+    end = Window.currentRow if include_current else -1
+    within = Window.partitionBy(*keys, bucket).orderBy(*_order(order_cols)).rowsBetween(Window.unboundedPreceding, end)
+    local = df.withColumn("_local", agg(value).over(within))
+    totals = df.groupBy(*keys, bucket).agg(agg(value).alias("_bucket_total"))
     across = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = totals.select(*keys, bucket, F.coalesce(F.sum("_bucket_total").over(across), F.lit(0)).alias("_offset"))
+    offsets = totals.select(*keys, bucket, agg("_bucket_total").over(across).alias("_offset"))
     joined = local.join(offsets, _null_safe_on(local, offsets, keys + [bucket]))
-    return joined.select(
-        *[local[c] for c in df.columns],
-        (local["_local"] + offsets["_offset"]).alias(out),
-    )
+    lv, ov = local["_local"], offsets["_offset"]
+    if how == "sum":
+        result = F.coalesce(lv, F.lit(0)) + F.coalesce(ov, F.lit(0))
+    else:
+        result = F.when(lv.isNull(), ov).when(ov.isNull(), lv).otherwise(combine(lv, ov))
+    return joined.select(*[local[c] for c in df.columns], result.alias(out))
 
 
 def previous_in_order(
