@@ -8,12 +8,11 @@ Bad text becomes null instead of failing the job, also with ANSI mode on.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date and time, 'T' or a space between them, optional fraction of up to 9 digits.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-# A trailing UTC designator that is dropped before parsing.
-UTC_SUFFIX = r"(Z|\+00:00)$"
+# ISO-8601 date and time, 'T' or a space between them, optional fraction of up to 9 digits,
+# optionally followed by a UTC designator ('Z' or '+00:00'), which is ignored.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)?$"
 # HTTP date as sent in start_time, e.g. 'Sat, 01 Mar 2025 02:56:04 GMT'.
-HTTP_DATE_PATTERN = r"^[A-Za-z]{3}, (\d{2}) ([A-Za-z]{3}) (\d{4}) (\d{2}:\d{2}:\d{2}) GMT$"
+HTTP_DATE_PATTERN = r"^[A-Za-z]{3}, \d{2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2} GMT$"
 # English month abbreviations of HTTP dates and their numbers.
 MONTHS = {
     "Jan": "01", "Feb": "02", "Mar": "03", "Apr": "04", "May": "05", "Jun": "06",
@@ -32,29 +31,27 @@ def _col(c) -> Column:
 def parse_iso_ntz(text) -> Column:
     """ISO-8601 text to TIMESTAMP_NTZ; a trailing ``Z`` or ``+00:00`` is ignored, junk is null.
 
-    Typed timestamps pass through unchanged, so the function can be applied to a log
-    that is already normalized.
+    One anchored pattern admits the accepted forms (so a bare year or another offset is
+    rejected), then ``try_cast`` reads the wall time; a cast to TIMESTAMP_NTZ ignores the UTC
+    designator and never consults the session time zone.
     """
     c = _col(text)
-    stripped = F.regexp_replace(c, UTC_SUFFIX, "")
-    return F.when(stripped.rlike(ISO_PATTERN), stripped.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(ISO_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_http_date_ntz(text) -> Column:
     """HTTP-date text ('Sat, 01 Mar 2025 02:56:04 GMT') to TIMESTAMP_NTZ; junk is null.
 
-    The date is rebuilt as ISO text from its parts and cast with ``try_cast``, so an
-    impossible day or month yields null rather than an error.
+    The layout is fixed, so after one pattern check the parts are cut by position and
+    reassembled as ISO text for ``try_cast``; an impossible day or month yields null rather
+    than an error.
     """
     c = _col(text)
-    day = F.regexp_extract(c, HTTP_DATE_PATTERN, 1)
-    month = F.regexp_extract(c, HTTP_DATE_PATTERN, 2)
-    year = F.regexp_extract(c, HTTP_DATE_PATTERN, 3)
-    clock = F.regexp_extract(c, HTTP_DATE_PATTERN, 4)
     month_map = F.create_map(*[F.lit(x) for kv in MONTHS.items() for x in kv])
-    month_no = F.try_element_at(month_map, month)
-    iso = F.concat_ws("", year, F.lit("-"), month_no, F.lit("-"), day, F.lit(" "), clock)
-    return F.when(c.rlike(HTTP_DATE_PATTERN) & month_no.isNotNull(), iso.try_cast("timestamp_ntz"))
+    month_no = F.try_element_at(month_map, F.substring(c, 9, 3))
+    iso = F.concat(F.substring(c, 13, 4), F.lit("-"), month_no, F.lit("-"), F.substring(c, 6, 2), F.lit(" "),
+                   F.substring(c, 18, 8))
+    return F.when(c.rlike(HTTP_DATE_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def micros_between(later, earlier) -> Column:

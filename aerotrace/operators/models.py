@@ -82,6 +82,7 @@ def train_delay_classifier(facts: DataFrame, regs=(0.01, 0.03, 0.1, 0.3), max_it
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
         trainRatio=0.75,
         seed=17,
+        parallelism=len(regs),
     )
     return search.fit(labelled).bestModel
 

@@ -9,6 +9,7 @@ from aerotrace.functions.geo import haversine_km
 from aerotrace.operators import routes, snapshots as snap, tracking
 from aerotrace.plans.sqltext import bearing, haversine
 from aerotrace.sources import tables
+from aerotrace.sources.storage import cut_lineage
 
 
 def route_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +282,9 @@ def close_approach_pairs(spark: SparkSession, tables_dir: str, limit_km: float =
     """Pairs of airborne planned flights within ``limit_km`` of each other at a poll instant."""
     states = flight_position_estimates(spark, tables_dir)
     airborne = states.where((F.col("flight_status") == "active") & (F.col("progress") > 0))
-    return tracking.close_pairs(airborne.select("poll_id", "flight_id", "latitude", "longitude"), limit_km)
+    # Both sides of the grid join read the same airborne positions: write them once.
+    points = cut_lineage(airborne.select("poll_id", "flight_id", "latitude", "longitude"))
+    return tracking.close_pairs(points, limit_km)
 
 
 CLOSE_APPROACH_PAIRS_SQL = f"""
