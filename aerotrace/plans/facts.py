@@ -363,3 +363,16 @@ def fact_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "log_status",
         (~F.col("stored_status").eqNullSafe(F.col("log_status"))).alias("class_differs"),
     )
+
+
+FACT_LOG_RECONCILIATION_SQL = f"""
+WITH {FIRST_LANDING_CTE},
+log AS (SELECT flight_id, landed_at AS log_landed_time,
+               {delay_class('landed_at', iso_ts('scheduled_arrival_time'))} AS log_status FROM first_landing),
+stored AS (SELECT DISTINCT ON (flight_id) flight_id, actual_landed_time AS stored_landed_time,
+                  delayed_status AS stored_status
+           FROM flight_facts WHERE flight_id IS NOT NULL)
+SELECT s.flight_id, stored_landed_time, log_landed_time,
+       {minutes('log_landed_time', 'stored_landed_time')} AS landing_diff_minutes,
+       stored_status, log_status, stored_status IS DISTINCT FROM log_status AS class_differs
+FROM stored s JOIN log l ON s.flight_id = l.flight_id"""

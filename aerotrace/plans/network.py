@@ -62,3 +62,15 @@ def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every airport in the flight-weighted route network."""
     nodes, edges = _graph(spark, tables_dir)
     return network.pagerank(nodes, edges)
+
+
+ROUTE_NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_EDGES.strip()},
+und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(node, root) AS (
+  SELECT airport_id, airport_id FROM nodes
+  UNION
+  SELECT u.b, r.root FROM reach r JOIN und u ON u.a = r.node
+),
+comp AS (SELECT node AS airport_id, min(root) AS component_id FROM reach GROUP BY 1)
+SELECT airport_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""

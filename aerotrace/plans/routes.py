@@ -311,3 +311,28 @@ def log_plan_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         haversine_km(F.col("current_location.latitude"), F.col("current_location.longitude"), lat, lon).alias("deviation_km"),
         (F.col("flight_status") == expected_status).alias("status_matches"),
     )
+
+
+LOG_PLAN_RECONCILIATION_SQL = f"""
+WITH {_PLANNABLE_CTE},
+s AS (
+  SELECT flight_id, observed_at,
+         min(struct_pack(loc := current_location, st := flight_status)) AS r
+  FROM snapshot_log
+  WHERE flight_id IS NOT NULL AND observed_at IS NOT NULL AND current_location IS NOT NULL
+  GROUP BY 1, 2
+),
+j AS (
+  SELECT s.flight_id, s.observed_at, s.r.loc AS loc, s.r.st AS st, f.*,
+         f.speed * greatest(0.0, (epoch_us(s.observed_at) - epoch_us(f.start)) / 3600000000.0) AS flown
+  FROM s JOIN planned f ON s.flight_id = f.flight_id
+),
+p AS (SELECT *, CASE WHEN dist = 0 THEN 1.0 ELSE least(flown / dist, 1.0) END AS p FROM j),
+e AS (
+  SELECT *, round_even(CASE WHEN p >= 1 THEN d_lat ELSE o_lat + (d_lat - o_lat) * p END, 4) AS elat,
+            round_even(CASE WHEN p >= 1 THEN d_lon ELSE o_lon + (d_lon - o_lon) * p END, 4) AS elon
+  FROM p
+)
+SELECT flight_id, observed_at, {haversine('loc.latitude', 'loc.longitude', 'elat', 'elon')} AS deviation_km,
+       st = CASE WHEN p >= 1 THEN 'landed' ELSE 'active' END AS status_matches
+FROM e"""

@@ -26,6 +26,7 @@ CASES = [
     (facts.airport_arrival_delay_stats, facts.AIRPORT_ARRIVAL_DELAY_STATS_SQL, False),
     (facts.on_time_streaks, facts.ON_TIME_STREAKS_SQL, False),
     (facts.delay_histogram, facts.DELAY_HISTOGRAM_SQL, False),
+    (facts.fact_log_reconciliation, facts.FACT_LOG_RECONCILIATION_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
@@ -36,6 +37,7 @@ ODD_TIE_COLUMNS = {
     "flight_arrival_delays": ["flight_id", "actual_landed_time"],
     "daily_fact_load": ["flight_id", "actual_landed_time"],
     "daily_load_then_report": None,
+    "fact_log_reconciliation": ["flight_id", "log_landed_time"],
 }
 
 

@@ -14,7 +14,8 @@ from tests.conftest import data_root, register_views
 @pytest.mark.parametrize("job,sql", [
     (jobs.airport_route_degree, jobs.AIRPORT_ROUTE_DEGREE_SQL),
     (jobs.airport_reachability_hops, jobs.AIRPORT_REACHABILITY_HOPS_SQL),
-], ids=["degree", "hops"])
+    (jobs.route_network_components, jobs.ROUTE_NETWORK_COMPONENTS_SQL),
+], ids=["degree", "hops", "components"])
 def test_job_matches_sql(spark, duck, folder, job, sql):
     path = os.path.join(data_root(), folder)
     register_views(duck, path)

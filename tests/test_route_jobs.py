@@ -23,12 +23,16 @@ CASES = [
     (jobs.hub_traffic_hourly, jobs.HUB_TRAFFIC_HOURLY_SQL),
     (jobs.peak_concurrent_flights_per_airline, jobs.PEAK_CONCURRENT_FLIGHTS_PER_AIRLINE_SQL),
     (jobs.close_approach_pairs, jobs.CLOSE_APPROACH_PAIRS_SQL),
+    (jobs.log_plan_reconciliation, jobs.LOG_PLAN_RECONCILIATION_SQL),
 ]
 
 
+ODD_TIE_COLUMNS = {"log_plan_reconciliation": ["flight_id", "observed_at"]}
+
 KEYED_WITH_ROUNDING = {
     "flight_position_estimates": (2, 0.0101),
     "close_approach_pairs": (3, 0.05),
+    "log_plan_reconciliation": (2, 1e-6),
 }
 
 
@@ -41,6 +45,11 @@ def test_job_matches_sql(spark, duck, folder, job, sql):
     register_views(duck, path)
     df = job(spark, path)
     cols = df.columns
+    if folder == "odd" and job.__name__ in ODD_TIE_COLUMNS:
+        # Differing copies at one instant make "any one row" ambiguous; compare the fixed columns.
+        cols = ODD_TIE_COLUMNS[job.__name__]
+        assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols))
+        return
     if job.__name__ in KEYED_WITH_ROUNDING:
         # Values rounded half-even to a few decimals may differ by one unit in the last digit.
         nkeys, tol = KEYED_WITH_ROUNDING[job.__name__]
@@ -49,14 +58,18 @@ def test_job_matches_sql(spark, duck, folder, job, sql):
     assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols), digits=5)
 
 
-def test_name_variants_fold_case_and_space(spark):
-    path = os.path.join(data_root(), "sf0.01")
-    rows = jobs.airline_name_variants(spark, path).collect()
-    keys = {}
-    for r in rows:
-        assert r.name_key == r.variant.strip().upper().lower()
-        keys.setdefault(r.name_key, set()).add(r.variant)
-    assert keys and all(len(v) >= 2 for v in keys.values())
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_name_variants_match_python_casefold(spark, duck, folder):
+    path = os.path.join(data_root(), folder)
+    register_views(duck, path)
+    counts = dict(duck.execute("SELECT airline, count(*) FROM flight_schedule GROUP BY 1").fetchall())
+    groups = {}
+    for name in counts:
+        groups.setdefault(name.strip().casefold(), set()).add(name)
+    expected = [(k, v, counts[v]) for k, vs in groups.items() if len(vs) >= 2 for v in vs]
+    got = jobs.airline_name_variants(spark, path)
+    assert expected
+    assert_same_rows(rows_of_spark(got, ["name_key", "variant", "flights"]), expected)
 
 
 def test_geometry_cases(spark):
