@@ -54,6 +54,18 @@ def parse_http_date_ntz(text) -> Column:
     return F.when(c.rlike(HTTP_DATE_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a Python datetime (or ISO text), read as wall time.
+
+    ``F.lit(datetime)`` would build a zone-aware timestamp from the Python process's zone and
+    casting it to NTZ would then apply the session zone; going through ISO text avoids both.
+    """
+    if hasattr(value, "_jc"):
+        return value
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def micros_between(later, earlier) -> Column:
     """``later - earlier`` as exact signed microseconds (BIGINT); null if either is null."""
     seconds = (_col(later) - _col(earlier)).cast("decimal(24,6)")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aerotrace.functions.delays import DELAY_LABELS
 from aerotrace.functions.geo import haversine_km
-from aerotrace.functions.times import MICROS_PER_HOUR, add_micros, hours_between, micros_between, parse_iso_ntz
+from aerotrace.functions.times import MICROS_PER_HOUR, add_micros, hours_between, micros_between, ntz_literal, parse_iso_ntz
 from aerotrace.operators import snapshots as snap
 from aerotrace.operators.landings import first_landing
 
@@ -52,7 +52,7 @@ def in_the_air(snapshots: DataFrame, as_of, max_age_minutes: float = 60.0) -> Da
         "actual_departure_time", "start_time", "lat", "lon", "dest_lat", "dest_lon",
     ]
     cols = list(dict.fromkeys(cols))
-    limit = F.lit(as_of).cast("timestamp_ntz")
+    limit = ntz_literal(as_of)
     recent = snapshots.where(micros_between(limit, "observed_at") <= F.lit(int(max_age_minutes * 60_000_000)))
     latest = snap.latest_state_as_of(recent, as_of, cols)
     return latest.where((F.col("flight_status") == F.lit("active")) & (F.col("current_altitude_m") > 0))
@@ -101,7 +101,7 @@ def predict_delay_class(model, rows: DataFrame) -> DataFrame:
 def arrival_delay_predictions(facts: DataFrame, snapshots: DataFrame, as_of) -> DataFrame:
     """Delay class predicted for every flight in the air at ``as_of``, by a model trained on
     facts landed before ``as_of``."""
-    limit = F.lit(as_of).cast("timestamp_ntz")
+    limit = ntz_literal(as_of)
     model = train_delay_classifier(facts.where(F.col("actual_landed_time") < limit))
     flying = in_the_air(snapshots, as_of).select(
         "flight_id", "observed_at", "airline", "departure_airport", "arrival_airport",
@@ -118,7 +118,7 @@ def route_offsets(snapshots: DataFrame, plans: DataFrame, as_of, prior_weight: f
     ``as_of`` were first logged as landed, in minutes. The route median is shrunk toward the
     median of all routes with weight ``prior_weight``, so a route with few landings (or one
     whose landing was logged late because the feed went silent) moves little."""
-    limit = F.lit(as_of).cast("timestamp_ntz")
+    limit = ntz_literal(as_of)
     landed = first_landing(snapshots.where(F.col("observed_at") <= limit), ["observed_at"]).where(F.col("landed_at") < limit)
     late = landed.join(plans, "flight_id").select(
         "origin_id", "destination_id", (micros_between("landed_at", "landing") / F.lit(60_000_000.0)).alias("_late")

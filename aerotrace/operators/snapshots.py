@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotrace.functions.geo import haversine_km
-from aerotrace.functions.times import MICROS_PER_HOUR, micros_between, minutes_between, parse_iso_ntz
+from aerotrace.functions.times import MICROS_PER_HOUR, micros_between, minutes_between, ntz_literal, parse_iso_ntz
 from aerotrace.operators import sequences
 from aerotrace.operators.landings import latest_per_key
 
@@ -42,7 +42,7 @@ def latest_state(snapshots: DataFrame, columns=LIVE_STATE_COLUMNS) -> DataFrame:
 
 def latest_state_as_of(snapshots: DataFrame, as_of, columns=LIVE_STATE_COLUMNS) -> DataFrame:
     """The live state of every flight as last reported at or before ``as_of``."""
-    limit = F.lit(as_of).cast("timestamp_ntz") if not hasattr(as_of, "_jc") else as_of
+    limit = ntz_literal(as_of)
     return latest_state(snapshots.where(F.col("observed_at") <= limit), columns)
 
 
