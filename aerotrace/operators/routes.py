@@ -79,8 +79,8 @@ def plannable_flights(schedule: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights that can be flown: both airports known with coordinates, speed > 0, a delay.
 
     Columns: flight_id, airline, origin_id, destination_id, o_lat, o_lon, d_lat, d_lon, speed,
-    distance_km (D), start (departure + delay), landing (start + D / speed hours, to the
-    microsecond).
+    distance_km (D), start (departure + delay), airport cities and names (o_/d_city, o_/d_airport),
+    scheduled_departure_time, landing (start + D / speed hours, to the microsecond).
     """
     r = attach_airports(schedule, airports, "inner").where(
         F.col("o_lat").isNotNull() & F.col("o_lon").isNotNull() & F.col("d_lat").isNotNull() & F.col("d_lon").isNotNull()
@@ -91,6 +91,7 @@ def plannable_flights(schedule: DataFrame, airports: DataFrame) -> DataFrame:
     return r.select(
         "flight_id", "airline", "origin_id", "destination_id", "o_lat", "o_lon", "d_lat", "d_lon", "speed",
         dist.alias("distance_km"), start.alias("start"),
+        "o_city", "o_airport", "d_city", "d_airport", "scheduled_departure_time",
     ).withColumn(
         "landing", add_micros("start", F.round(F.col("distance_km") / F.col("speed") * F.lit(float(MICROS_PER_HOUR))))
     )
