@@ -132,25 +132,40 @@ def _square_cost(op: DataFrame) -> int:
     return ins.join(outs, "_n").agg(F.sum(F.col("_in") * F.col("_out")).alias("c")).first()["c"] or 0
 
 
+def _combine(a: DataFrame, b: DataFrame, wa: float, wb: float) -> DataFrame:
+    """wa * a + wb * b for two vectors over the same nodes."""
+    return a.join(b.withColumnRenamed("y", "_b"), "airport_id").select(
+        "airport_id", (F.lit(wa) * F.col("y") + F.lit(wb) * F.col("_b")).alias("y")
+    )
+
+
+def _l1(v: DataFrame) -> float:
+    return v.agg(F.sum(F.abs("y")).alias("n")).first()["n"] or 0.0
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_square_products: int = 5_000_000, rounds_per_cut: int = 4) -> DataFrame:
+             max_square_products: int = 5_000_000, rounds_per_cut: int = 4, first_check: int = 4,
+             check_every: int = 3) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling nodes spreading their rank evenly:
     rank(v) = (1 - d) / N + d * (sum over u->v of rank(u) * w(u,v) / W(u) + dangling mass / N).
 
     Teleport and dangling mass are both spread uniformly, so the rank vector is y / sum(y) for
-    y = sum over k of A^k 1 with A = d P, P holding only the real edges (w / W). A's columns sum
-    to at most d, so the first K terms give ranks within 2 d^K / (1 - d) of the solution in L1:
-    K follows from ``tol`` in advance and no convergence job is needed.
-
-    Partial sums double with the operator: c(2s) = c(s) + A^s c(s) and A^(2s) = A^s A^s, as
-    long as squaring costs at most ``max_square_products`` products (checked from degree
-    counts before each squaring); the rest is iterated as y <- c(s) + A^s y, s steps a round.
-    Every round is one join with the operator and one aggregate (adaptive execution broadcasts
-    whichever side its runtime statistics show to be small, normally the rank vector); the
-    lineage is cut every ``rounds_per_cut`` rounds.
+    the fixed point of y = 1 + A y with A = d P, P holding only the real edges (w / W). The
+    operator is squared while that costs at most ``max_square_products`` products (checked from
+    degree counts), giving y = c + A^s y with s steps per round; each round is one join and
+    one aggregate.
+
+    Convergence: the iteration error shrinks by the dominant eigenvalue of A^s each round, so
+    every few rounds the last two differences estimate it and the vector is extrapolated
+    geometrically. A candidate is accepted only on a residual bound: with r = c + A^s y - y,
+    ||y - y*|| <= ||r|| / (1 - d^s), which bounds the error of the normalized ranks in L1 by
+    2 ||r|| / ((1 - d^s) N); a rejected candidate restarts the iteration. Without acceptance
+    the iteration stops after the number of steps that the a priori bound 2 d^K / (1 - d)
+    guarantees for ``tol``.
     """
     import math
 
+    n = nodes.count()
     terms = max(1, math.ceil(math.log(tol * (1.0 - damping) / 2.0) / math.log(damping)))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     op = cut_lineage(
@@ -163,15 +178,42 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         c = cut_lineage(_affine(c, c, op))
         op = cut_lineage(_square(op))
         steps *= 2
+    contraction = damping ** steps
+
+    def accepted(candidate):
+        nxt = cut_lineage(_affine(c, candidate, op))
+        residual = _l1(_combine(nxt, candidate, 1.0, -1.0))
+        return nxt, 2.0 * residual / ((1.0 - contraction) * n) < tol
+
     y = c
+    history = [y]  # the last three iterates since the last restart
+    since = 0  # rounds since the last restart
     covered = steps
-    rounds = 0
     while covered < terms:
         y = _affine(c, y, op)
         covered += steps
-        rounds += 1
-        if rounds % rounds_per_cut == 0:
+        since += 1
+        checking = since >= first_check and (since - first_check) % check_every == 0
+        if checking or since % rounds_per_cut == 0:
             y = cut_lineage(y)
+        history = (history + [y])[-3:]
+        if checking:
+            y2, y1, y0 = (h.withColumnRenamed("y", name) for h, name in zip(history, ("_y2", "_y1", "_y0")))
+            norms = y2.join(y1, "airport_id").join(y0, "airport_id").agg(
+                F.sum(F.abs(F.col("_y1") - F.col("_y2"))).alias("n0"),
+                F.sum(F.abs(F.col("_y0") - F.col("_y1"))).alias("n1"),
+            ).first()
+            n0, n1 = norms["n0"] or 0.0, norms["n1"] or 0.0
+            if n1 == 0.0:
+                break
+            lam = n1 / n0 if n0 > 0 else 1.0
+            if lam < 1.0:
+                # history[-1] + (history[-1] - history[-2]) * lam / (1 - lam), from the written iterates
+                candidate = _combine(history[-1], history[-2], 1.0 / (1.0 - lam), -lam / (1.0 - lam))
+                y, ok = accepted(candidate)
+                if ok:
+                    break
+                history, since = [y], 0
     total = y.agg(F.sum("y").alias("_t")).withColumn("_one", F.lit(1))
     return y.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(  # one-row total
         "airport_id", (F.col("y") / F.col("_t")).alias("rank")
