@@ -305,3 +305,50 @@ def heavy_hitters(snapshots: DataFrame, min_share: float = 0.01) -> DataFrame:
         .where(F.col("estimated_rows") >= F.col("_n") * F.lit(min_share))
         .select("flight_id", "estimated_rows", (F.col("estimated_rows") / F.col("_n")).alias("share"))
     )
+
+
+def feed_poll_coverage(snapshots: DataFrame) -> DataFrame:
+    """Per landed flight: the polls between its departure and its first landing (both from the
+    log, inclusive), how many of them reported the flight, and that share.
+
+    The poll clock is the set of distinct observation instants in the log; a flight missing
+    from polls while in the air points to feed gaps.
+    """
+    rows = snapshots.where(F.col("flight_id").isNotNull())
+    per_flight = rows.groupBy("flight_id").agg(
+        F.min(parse_iso_ntz("actual_departure_time")).alias("departed_at"),
+        F.min(parse_iso_ntz("actual_landed_time")).alias("landed_at"),
+    ).where(F.col("departed_at").isNotNull() & F.col("landed_at").isNotNull()
+            & (F.col("departed_at") <= F.col("landed_at")))
+    # A sweep over the poll clock: every distinct poll instant adds 1; a flight's departure reads
+    # the count just before polls at the same instant, its landing just after them. The running
+    # count is computed per day plus offsets from the earlier days.
+    instants = snapshots.where(F.col("observed_at").isNotNull()).select("observed_at").distinct()
+    events = (
+        instants.select(F.col("observed_at").alias("ts"), F.lit(1).alias("kind"), F.lit(1).alias("delta"),
+                        F.lit(None).cast("long").alias("flight_id"))
+        .unionByName(per_flight.select(F.col("departed_at").alias("ts"), F.lit(0).alias("kind"), F.lit(0).alias("delta"),
+                                       "flight_id"))
+        .unionByName(per_flight.select(F.col("landed_at").alias("ts"), F.lit(2).alias("kind"), F.lit(0).alias("delta"),
+                                       "flight_id"))
+        .withColumn("_day", F.to_date("ts"))
+    )
+    swept = sequences.running_sum(events, [], "_day", ["ts", "kind"], "delta", "_polls_so_far")
+    both = swept.where(F.col("kind") != 1).groupBy("flight_id").agg(
+        F.max(F.when(F.col("kind") == 2, F.col("_polls_so_far"))).alias("_upto_landing"),
+        F.max(F.when(F.col("kind") == 0, F.col("_polls_so_far"))).alias("_upto_departure"),
+    ).join(per_flight, "flight_id")
+    sightings = distinct_sightings(snapshots).join(per_flight.select("flight_id", "departed_at", "landed_at"), "flight_id")
+    reported = sightings.where(
+        (F.col("observed_at") >= F.col("departed_at")) & (F.col("observed_at") <= F.col("landed_at"))
+    ).groupBy("flight_id").agg(F.count(F.lit(1)).alias("reported_polls"))
+    out = both.join(reported, "flight_id", "left").select(
+        "flight_id",
+        "departed_at",
+        "landed_at",
+        (F.col("_upto_landing") - F.col("_upto_departure")).alias("expected_polls"),
+        F.coalesce(F.col("reported_polls"), F.lit(0)).cast("long").alias("reported_polls"),
+    )
+    return out.withColumn(
+        "coverage", F.try_divide(F.col("reported_polls").cast("double"), F.col("expected_polls").cast("double"))
+    )

@@ -187,3 +187,25 @@ def distinct_routes_per_airline_approx(spark: SparkSession, tables_dir: str) ->
 def hot_flight_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight ids with an outsized share of snapshot rows."""
     return snap.heavy_hitters(tables.snapshot_log(spark, tables_dir), 0.01)
+
+
+def feed_poll_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed flight, the share of polls between departure and first landing that reported it."""
+    return snap.feed_poll_coverage(tables.snapshot_log(spark, tables_dir))
+
+
+FEED_POLL_COVERAGE_SQL = f"""
+WITH f AS (
+  SELECT flight_id, min({iso_ts('actual_departure_time')}) AS departed_at, min({iso_ts('actual_landed_time')}) AS landed_at
+  FROM snapshot_log WHERE flight_id IS NOT NULL GROUP BY 1
+),
+ok AS (SELECT * FROM f WHERE departed_at IS NOT NULL AND landed_at IS NOT NULL AND departed_at <= landed_at),
+p AS (SELECT DISTINCT observed_at FROM snapshot_log WHERE observed_at IS NOT NULL),
+s AS (SELECT DISTINCT flight_id, observed_at FROM snapshot_log WHERE flight_id IS NOT NULL AND observed_at IS NOT NULL),
+e AS (SELECT ok.flight_id, count(p.observed_at) AS expected_polls FROM ok
+      LEFT JOIN p ON p.observed_at BETWEEN ok.departed_at AND ok.landed_at GROUP BY 1),
+r AS (SELECT ok.flight_id, count(s.observed_at) AS reported_polls FROM ok
+      LEFT JOIN s ON s.flight_id = ok.flight_id AND s.observed_at BETWEEN ok.departed_at AND ok.landed_at GROUP BY 1),
+c AS (SELECT ok.flight_id, departed_at, landed_at, expected_polls, reported_polls
+      FROM ok JOIN e USING (flight_id) JOIN r USING (flight_id))
+SELECT *, CAST(reported_polls AS DOUBLE) / NULLIF(expected_polls, 0) AS coverage FROM c"""

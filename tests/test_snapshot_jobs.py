@@ -18,6 +18,7 @@ CASES = [
     (jobs.track_speed_anomalies, jobs.TRACK_SPEED_ANOMALIES_SQL, None),
     (jobs.poll_fleet_summary, jobs.POLL_FLEET_SUMMARY_SQL, ["observed_at", "flights"]),
     (jobs.position_at_instants_from_log, jobs.POSITION_AT_INSTANTS_FROM_LOG_SQL, ["poll_id", "flight_id", "observed_at"]),
+    (jobs.feed_poll_coverage, jobs.FEED_POLL_COVERAGE_SQL, None),
 ]
 
 
