@@ -49,7 +49,7 @@ def daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_reports(tables.flight_facts(spark, tables_dir))
 
 
-_REPORTS_OVER = """
+REPORTS_OVER = """
 dist AS (
   SELECT 'delayed_status_distribution' AS report,
          CAST(row_number() OVER (ORDER BY count(*) DESC, delayed_status NULLS LAST) AS INTEGER) AS rank,
@@ -73,7 +73,7 @@ SELECT * FROM dist
 UNION ALL SELECT * FROM top5 WHERE rank <= 5
 UNION ALL SELECT * FROM late WHERE rank <= 10"""
 
-DAILY_REPORTS_SQL = "WITH" + _REPORTS_OVER.format(src="flight_facts")
+DAILY_REPORTS_SQL = "WITH" + REPORTS_OVER.format(src="flight_facts")
 
 
 def flight_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def daily_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landings.new_facts(tables.snapshot_log(spark, tables_dir), tables.flight_facts(spark, tables_dir))
 
 
-_NEW_FACTS_CTE = f"""{FIRST_LANDING_CTE},
+NEW_FACTS_CTE = f"""{FIRST_LANDING_CTE},
 new_facts AS (
   SELECT flight_id, airline, flight_status, departure_city, departure_airport, arrival_city, arrival_airport,
          {iso_ts('scheduled_departure_time')} AS scheduled_departure_time,
@@ -107,7 +107,7 @@ new_facts AS (
   WHERE flight_id NOT IN (SELECT flight_id FROM flight_facts WHERE flight_id IS NOT NULL)
 )"""
 
-DAILY_FACT_LOAD_SQL = f"WITH {_NEW_FACTS_CTE} SELECT * FROM new_facts"
+DAILY_FACT_LOAD_SQL = f"WITH {NEW_FACTS_CTE} SELECT * FROM new_facts"
 
 
 def daily_load_then_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +120,8 @@ def daily_load_then_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DAILY_LOAD_THEN_REPORT_SQL = (
-    f"WITH {_NEW_FACTS_CTE}, enlarged AS (SELECT * FROM flight_facts UNION ALL SELECT * FROM new_facts),"
-    + _REPORTS_OVER.format(src="enlarged")
+    f"WITH {NEW_FACTS_CTE}, enlarged AS (SELECT * FROM flight_facts UNION ALL SELECT * FROM new_facts),"
+    + REPORTS_OVER.format(src="enlarged")
 )
 
 

@@ -198,7 +198,7 @@ def flight_position_estimates(spark: SparkSession, tables_dir: str) -> DataFrame
     return tracking.flight_states(observed)
 
 
-_PLANNABLE_CTE = f"""
+PLANNABLE_CTE = f"""
 plans AS (
   SELECT s.flight_id, s.airline, s.origin_id, s.destination_id, s.speed,
          o.lat AS o_lat, o.lon AS o_lon, d.lat AS d_lat, d.lon AS d_lon,
@@ -213,7 +213,7 @@ planned AS (
 )"""
 
 FLIGHT_POSITION_ESTIMATES_SQL = f"""
-WITH {_PLANNABLE_CTE},
+WITH {PLANNABLE_CTE},
 obs AS (
   SELECT f.*, p.poll_id, p.observed_at,
          f.speed * greatest(0.0, (epoch_us(p.observed_at) - epoch_us(f.start)) / 3600000000.0) AS flown
@@ -240,7 +240,7 @@ def airborne_counts_at_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 AIRBORNE_COUNTS_AT_POLLS_SQL = f"""
-WITH {_PLANNABLE_CTE}
+WITH {PLANNABLE_CTE}
 SELECT p.poll_id, p.observed_at,
        (SELECT count(*) FROM planned f WHERE f.dist > 0 AND f.start <= p.observed_at AND p.observed_at < f.landing)
          AS airborne_flights
@@ -253,7 +253,7 @@ def hub_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HUB_TRAFFIC_HOURLY_SQL = f"""
-WITH {_PLANNABLE_CTE},
+WITH {PLANNABLE_CTE},
 e AS (SELECT origin_id AS airport_id, date_trunc('hour', start) AS hour_start, 1 AS d, 0 AS a FROM planned
       UNION ALL SELECT destination_id, date_trunc('hour', landing), 0, 1 FROM planned)
 SELECT airport_id, hour_start, sum(d) AS departures, sum(a) AS arrivals FROM e GROUP BY 1, 2"""
@@ -265,7 +265,7 @@ def peak_concurrent_flights_per_airline(spark: SparkSession, tables_dir: str) ->
 
 
 PEAK_CONCURRENT_FLIGHTS_PER_AIRLINE_SQL = f"""
-WITH {_PLANNABLE_CTE},
+WITH {PLANNABLE_CTE},
 f AS (SELECT airline, start, landing FROM planned WHERE dist > 0 AND landing > start),
 days AS (SELECT DISTINCT airline, CAST(unnest(generate_series(CAST(start AS DATE), CAST(landing - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY)) AS DATE) AS day FROM f),
 cand AS (
@@ -314,7 +314,7 @@ def log_plan_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOG_PLAN_RECONCILIATION_SQL = f"""
-WITH {_PLANNABLE_CTE},
+WITH {PLANNABLE_CTE},
 s AS (
   SELECT flight_id, observed_at,
          min(struct_pack(loc := current_location, st := flight_status)) AS r

@@ -4,7 +4,6 @@ per-poll fleet figures, the as-of join with poll instants, distinct counts and h
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerotrace.operators import snapshots as snap
 from aerotrace.plans.sqltext import haversine, iso_ts

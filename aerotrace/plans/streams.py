@@ -8,9 +8,20 @@ and returns what the sink holds. Long-running deployments call the ``start_*`` f
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-from aerotrace.schemas import FACT_SCHEMA, FEED_RECORD_SCHEMA, SNAPSHOT_LOG_SCHEMA, TYPED_SNAPSHOT_SCHEMA, LOCATION_TYPE
+from aerotrace.plans.facts import NEW_FACTS_CTE
+from aerotrace.plans.feed import GOOD_RECORDS_CTE
+from aerotrace.plans.sqltext import FIRST_LANDING_CTE, iso_ts
+from aerotrace.schemas import FACT_SCHEMA, FEED_RECORD_SCHEMA, LOCATION_TYPE, SNAPSHOT_LOG_SCHEMA, TYPED_SNAPSHOT_SCHEMA
 from aerotrace.sources import tables
 from aerotrace.sources.storage import cut_lineage, fresh_work_dir
 from aerotrace.streaming import facts as stream_facts
@@ -19,8 +30,6 @@ from aerotrace.streaming import live, windows
 from aerotrace.streaming.changelog import DeltaLog, KeyedChangelog
 from aerotrace.streaming.sources import table_stream
 
-from pyspark.sql.types import DoubleType
-
 LIVE_STATE_SCHEMA = StructType([
     StructField("flight_id", LongType()),
     StructField("observed_at", TimestampNTZType()),
@@ -142,11 +151,8 @@ def stream_late_message_quarantine(spark: SparkSession, tables_dir: str) -> Data
 
 
 # Reference SQL: the final state each stream must reach once the whole table has streamed.
-from aerotrace.plans.facts import _NEW_FACTS_CTE
-from aerotrace.plans.feed import _GOOD_RECORDS
-from aerotrace.plans.sqltext import FIRST_LANDING_CTE, iso_ts
 
-FEED_RELAY_STREAM_SQL = f"WITH {_GOOD_RECORDS} SELECT value FROM good"
+FEED_RELAY_STREAM_SQL = f"WITH {GOOD_RECORDS_CTE} SELECT value FROM good"
 
 LIVE_LATEST_STATE_STREAM_SQL = """
 SELECT flight_id, observed_at, airline, flight_status, departure_city, arrival_city, current_location,
@@ -155,10 +161,10 @@ SELECT flight_id, observed_at, airline, flight_status, departure_city, arrival_c
   FROM snapshot_log WHERE flight_id IS NOT NULL AND observed_at IS NOT NULL
 ) WHERE rn = 1"""
 
-STREAM_FACT_LOAD_SQL = f"WITH {_NEW_FACTS_CTE} SELECT * FROM new_facts"
+STREAM_FACT_LOAD_SQL = f"WITH {NEW_FACTS_CTE} SELECT * FROM new_facts"
 
 STREAM_DELAY_CLASS_COUNTS_SQL = (
-    f"WITH {_NEW_FACTS_CTE} SELECT airline, delayed_status, count(*) AS flights FROM new_facts GROUP BY 1, 2"
+    f"WITH {NEW_FACTS_CTE} SELECT airline, delayed_status, count(*) AS flights FROM new_facts GROUP BY 1, 2"
 )
 
 STREAM_LANDINGS_PER_HOUR_SQL = f"""
@@ -172,7 +178,7 @@ FROM snapshot_log WHERE flight_id IS NOT NULL AND observed_at IS NOT NULL AND fl
 GROUP BY 1"""
 
 STREAM_LATE_MESSAGE_QUARANTINE_SQL = f"""
-WITH {_GOOD_RECORDS},
+WITH {GOOD_RECORDS_CTE},
 t AS (SELECT topic_partition, message_offset, received_at,
              {iso_ts("json_extract_string(txt, '$.observed_at')")} AS observed_at FROM good),
 o AS (SELECT *, max(observed_at) OVER (ORDER BY received_at, topic_partition, message_offset

@@ -4,11 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def append_partitioned_parquet(df: DataFrame, path: str, partition_col: str = "observed_date") -> None:
-    """Append rows to a Parquet table partitioned by ``partition_col``."""
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
-
-
 def write_report_csv(report: DataFrame, path: str, headers, order_col: str = "rank") -> None:
     """Overwrite one CSV report: a header row, no index column, rows in report order.
 

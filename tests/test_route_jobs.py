@@ -73,8 +73,6 @@ def test_name_variants_match_python_casefold(spark, duck, folder):
 
 
 def test_geometry_cases(spark):
-    from pyspark.sql import functions as F
-
     from aerotrace.functions.geo import haversine_km, initial_bearing_deg
 
     cases = [((0, 0), (0, 1), 111.194927, 90), ((0, 0), (1, 0), 111.194927, 0), ((0, 0), (-1, 0), 111.194927, 180),
