@@ -108,3 +108,17 @@ def test_fact_load_and_state_survive_restart_and_reordering(spark, duck):
     assert_same_rows(rows_of_spark(got, got.columns), rows_of_duck(duck, streams.STREAM_DELAY_CLASS_COUNTS_SQL, got.columns))
     cols = ["flight_id", "observed_at"]
     assert_same_rows(rows_of_spark(state.current(), cols), rows_of_duck(duck, streams.LIVE_LATEST_STATE_STREAM_SQL, cols))
+
+
+def test_bounded_dedup_ingest_matches_batch(spark):
+    """With a dedup watermark well above the spread of broker times inside one batch, the
+    bounded-state ingest keeps the same rows as the exact one."""
+    path = os.path.join(data_root(), "sf0.01")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = spark.readStream.schema(FEED_RECORD_SCHEMA).option("pathGlobFilter", "feed_messages.parquet").parquet(path)
+    q = stream_feed.start_ingest(records, f"{work}/log", f"{work}/ck", trigger="availableNow", dedup_within="30 days")
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{work}/log").drop("observed_date")
+    batch = feed_jobs.feed_batch_ingest(spark, path).drop("observed_date")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
