@@ -201,3 +201,44 @@ def fact_integrity_counts(facts: DataFrame) -> DataFrame:
     issues = ["null_flight_id", "duplicate_flight_id", "unknown_label", "missing_label", "label_mismatch"]
     stack = "stack(5, " + ", ".join(f"'{i}', cast({i} as bigint)" for i in issues) + ") as (issue, row_count)"
     return both.selectExpr(stack)
+
+
+def delay_propagation(facts: DataFrame) -> DataFrame:
+    """Per airport (exact name) and hour: landings there with their mean arrival delay, and the
+    departures from it in the following hour with their mean departure delay (actual minus
+    scheduled departure), to see late arrivals carry into later departures.
+
+    Hours are those with at least one landing; both sides are reduced to one row per airport
+    and hour before they are joined.
+    """
+    from aerotrace.operators.tracking import hour_start
+
+    arrivals = (
+        facts.where(F.col("arrival_airport").isNotNull() & F.col("actual_landed_time").isNotNull())
+        .groupBy(F.col("arrival_airport").alias("airport"), hour_start("actual_landed_time").alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("arrivals"),
+            F.avg(minutes_between("actual_landed_time", "scheduled_arrival_time")).alias("mean_arrival_delay_minutes"),
+        )
+    )
+    departures = (
+        facts.where(F.col("departure_airport").isNotNull() & F.col("actual_departure_time").isNotNull())
+        .groupBy(
+            F.col("departure_airport").alias("airport"),
+            (hour_start("actual_departure_time") - F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("next_hour_departures"),
+            F.avg(minutes_between("actual_departure_time", "scheduled_departure_time")).alias(
+                "next_hour_mean_departure_delay_minutes"
+            ),
+        )
+    )
+    return arrivals.join(departures, ["airport", "hour_start"], "left").select(
+        "airport",
+        "hour_start",
+        "arrivals",
+        "mean_arrival_delay_minutes",
+        F.coalesce(F.col("next_hour_departures"), F.lit(0)).cast("long").alias("next_hour_departures"),
+        "next_hour_mean_departure_delay_minutes",
+    )

@@ -376,3 +376,25 @@ SELECT s.flight_id, stored_landed_time, log_landed_time,
        {minutes('log_landed_time', 'stored_landed_time')} AS landing_diff_minutes,
        stored_status, log_status, stored_status IS DISTINCT FROM log_status AS class_differs
 FROM stored s JOIN log l ON s.flight_id = l.flight_id"""
+
+
+def route_delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delays at each airport per hour beside departure delays from it the next hour."""
+    return reports.delay_propagation(tables.flight_facts(spark, tables_dir))
+
+
+ROUTE_DELAY_PROPAGATION_SQL = f"""
+WITH a AS (
+  SELECT arrival_airport AS airport, date_trunc('hour', actual_landed_time) AS hour_start, count(*) AS arrivals,
+         avg({minutes('actual_landed_time', 'scheduled_arrival_time')}) AS mean_arrival_delay_minutes
+  FROM flight_facts WHERE arrival_airport IS NOT NULL AND actual_landed_time IS NOT NULL GROUP BY 1, 2
+),
+d AS (
+  SELECT departure_airport AS airport, date_trunc('hour', actual_departure_time) - INTERVAL 1 HOUR AS hour_start,
+         count(*) AS next_hour_departures,
+         avg({minutes('actual_departure_time', 'scheduled_departure_time')}) AS next_hour_mean_departure_delay_minutes
+  FROM flight_facts WHERE departure_airport IS NOT NULL AND actual_departure_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.airport, a.hour_start, arrivals, mean_arrival_delay_minutes, coalesce(next_hour_departures, 0) AS next_hour_departures,
+       next_hour_mean_departure_delay_minutes
+FROM a LEFT JOIN d ON a.airport = d.airport AND a.hour_start = d.hour_start"""

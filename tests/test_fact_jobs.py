@@ -27,6 +27,7 @@ CASES = [
     (facts.on_time_streaks, facts.ON_TIME_STREAKS_SQL, False),
     (facts.delay_histogram, facts.DELAY_HISTOGRAM_SQL, False),
     (facts.fact_log_reconciliation, facts.FACT_LOG_RECONCILIATION_SQL, False),
+    (facts.route_delay_propagation, facts.ROUTE_DELAY_PROPAGATION_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
