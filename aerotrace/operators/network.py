@@ -159,9 +159,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     every few rounds the last two differences estimate it and the vector is extrapolated
     geometrically. A candidate is accepted only on a residual bound: with r = c + A^s y - y,
     ||y - y*|| <= ||r|| / (1 - d^s), which bounds the error of the normalized ranks in L1 by
-    2 ||r|| / ((1 - d^s) N); a rejected candidate restarts the iteration. Without acceptance
-    the iteration stops after the number of steps that the a priori bound 2 d^K / (1 - d)
-    guarantees for ``tol``.
+    2 ||r|| / ((1 - d^s) N); a rejected candidate restarts the iteration from it. Without
+    acceptance the plain iteration stops after the number of steps that the a priori bound
+    2 d^K / (1 - d) guarantees for ``tol``; after a restart it stops when the residual bound holds.
     """
     import math
 
@@ -189,6 +189,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     history = [y]  # the last three iterates since the last restart
     since = 0  # rounds since the last restart
     covered = steps
+    restarted = converged = False
     while covered < terms:
         y = _affine(c, y, op)
         covered += steps
@@ -205,6 +206,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             ).first()
             n0, n1 = norms["n0"] or 0.0, norms["n1"] or 0.0
             if n1 == 0.0:
+                converged = True
                 break
             lam = n1 / n0 if n0 > 0 else 1.0
             if lam < 1.0:
@@ -212,8 +214,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 candidate = _combine(history[-1], history[-2], 1.0 / (1.0 - lam), -lam / (1.0 - lam))
                 y, ok = accepted(candidate)
                 if ok:
+                    converged = True
                     break
-                history, since = [y], 0
+                history, since, restarted = [y], 0, True
+    # After a restart from a rejected candidate the a priori count no longer bounds the error:
+    # keep iterating until the residual bound holds.
+    while restarted and not converged:
+        y, converged = accepted(y)
     total = y.agg(F.sum("y").alias("_t")).withColumn("_one", F.lit(1))
     return y.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(  # one-row total
         "airport_id", (F.col("y") / F.col("_t")).alias("rank")
