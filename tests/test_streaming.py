@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aerotrace.plans import feed as feed_jobs
@@ -122,3 +123,36 @@ def test_bounded_dedup_ingest_matches_batch(spark):
     batch = feed_jobs.feed_batch_ingest(spark, path).drop("observed_date")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_late_quarantine_carries_newest_poll_across_batches(spark, duck):
+    """The topic arrives in three micro-batches in broker-time order; records late against polls
+    of earlier batches must still be caught."""
+    from aerotrace.plans.streams import LATE_SCHEMA
+    from aerotrace.streaming import windows
+    from pyspark.sql.types import IntegerType, TimestampNTZType
+
+    path = os.path.join(data_root(), "sf0.01")
+    register_views(duck, path)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = spark.read.parquet(f"{path}/feed_messages.parquet")
+    # A small test table, so an unpartitioned window may order it whole.
+    ordered = records.withColumn("_third", F.ntile(3).over(Window.orderBy("received_at", "topic_partition", "message_offset")))
+    for i in (1, 2, 3):
+        ordered.where(F.col("_third") == i).drop("_third").coalesce(1).write.parquet(f"{work}/parts/{i}")
+    inbox = f"{work}/inbox"
+    os.makedirs(inbox)
+    for i in (1, 2, 3):
+        part = next(f for f in os.listdir(f"{work}/parts/{i}") if f.endswith(".parquet"))
+        os.link(f"{work}/parts/{i}/{part}", f"{inbox}/{i}-{part}")
+    late = KeyedChangelog(spark, f"{work}/late", ["topic_partition", "message_offset"], LATE_SCHEMA)
+    on_time = KeyedChangelog(spark, f"{work}/on_time", ["topic_partition", "message_offset"], FEED_RECORD_SCHEMA)
+    newest = KeyedChangelog(spark, f"{work}/newest", "key", StructType([
+        StructField("newest", TimestampNTZType()), StructField("key", IntegerType())]))
+    q = windows.start_late_message_quarantine(folder_stream(spark, inbox, FEED_RECORD_SCHEMA, 1), late, on_time, newest,
+                                              f"{work}/ck", 60.0, trigger="availableNow")
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    got = late.current()
+    cols = ["topic_partition", "message_offset", "observed_at", "received_at", "lateness_minutes"]
+    assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck, streams.STREAM_LATE_MESSAGE_QUARANTINE_SQL, cols))
