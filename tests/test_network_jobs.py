@@ -33,8 +33,9 @@ def _graph(duck, path):
     return sorted(nodes), edges
 
 
-def test_components_match_union_find(spark, duck):
-    path = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_components_match_union_find(spark, duck, folder):
+    path = os.path.join(data_root(), folder)
     nodes, edges = _graph(duck, path)
     parent = {n: n for n in nodes}
 
@@ -56,8 +57,9 @@ def test_components_match_union_find(spark, duck):
     assert got == expected
 
 
-def test_pagerank_solves_the_linear_system(spark, duck):
-    path = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_pagerank_solves_the_linear_system(spark, duck, folder):
+    path = os.path.join(data_root(), folder)
     nodes, edges = _graph(duck, path)
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
