@@ -15,7 +15,7 @@ from aerotrace.streaming import feed as stream_feed
 from aerotrace.streaming import live
 from aerotrace.streaming.changelog import DeltaLog, KeyedChangelog
 from aerotrace.streaming.sources import folder_stream
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_root, register_views
 
@@ -156,3 +156,26 @@ def test_late_quarantine_carries_newest_poll_across_batches(spark, duck):
     got = late.current()
     cols = ["topic_partition", "message_offset", "observed_at", "received_at", "lateness_minutes"]
     assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck, streams.STREAM_LATE_MESSAGE_QUARANTINE_SQL, cols))
+
+
+def test_replayed_batch_overwrites_its_own_output(spark):
+    """A micro-batch re-run after a failure writes the same batch id again: the table and the
+    counters must not double."""
+    from aerotrace.streaming.facts import _upsert_with_deltas
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = StructType([StructField("flight_id", LongType()),
+                         StructField("airline", StringType()), StructField("delayed_status", StringType())])
+    table = KeyedChangelog(spark, f"{work}/t", "flight_id", schema).create()
+    counts = DeltaLog(spark, f"{work}/c", StructType([StructField("airline", StringType()),
+                                                       StructField("delayed_status", StringType())])).create()
+    run = _upsert_with_deltas(table, [(counts, lambda df: df.select("airline", "delayed_status"))], "flight_id")
+    first = spark.createDataFrame([(1, "A", "on_time"), (2, "A", "too_late")], schema)
+    revised = spark.createDataFrame([(2, "A", "on_time"), (3, None, None)], schema)
+    run(first, 0)
+    run(revised, 1)
+    run(revised, 1)  # replay of batch 1
+    got = {(r.airline, r.delayed_status): r["count"] for r in counts.totals().collect()}
+    assert got == {("A", "on_time"): 2, (None, None): 1}
+    assert sorted((r.flight_id, r.delayed_status) for r in table.current().collect() if r.delayed_status) == [
+        (1, "on_time"), (2, "on_time")]
