@@ -106,3 +106,30 @@ def replay_envelopes(spark: SparkSession, log: DataFrame, path: str = None, kafk
                      max_flights: int = 500) -> None:
     """Pack the snapshot log into feed envelopes and publish each as one unkeyed message."""
     publish(feed.pack_envelopes(log, max_flights), path=path, kafka_options=kafka_options)
+
+
+def read_facts_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
+                    partition_column: str = None, lower_bound=None, upper_bound=None, num_partitions: int = None) -> DataFrame:
+    """The fact table from a database over JDBC. With ``partition_column`` and its bounds the
+    read is split into ``num_partitions`` range queries run in parallel; reports select only
+    the columns they use, and Spark pushes those and simple filters into the queries."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)
+
+
+def load_new_facts_jdbc(spark: SparkSession, snapshot_log: DataFrame, url: str, table: str, properties: dict,
+                        batch_size: int = 10_000) -> int:
+    """:func:`load_new_facts` for a fact table in a database: only flight ids are read back, the
+    new rows are materialized first, then appended in JDBC batches. Spark commits per
+    partition, so a failed load can leave part of the rows; rerunning completes it without
+    duplicates because stored flight ids are skipped."""
+    existing = spark.read.jdbc(url, f"(SELECT flight_id FROM {table} WHERE flight_id IS NOT NULL) stored_ids",
+                               properties=properties)
+    added = cut_lineage(landings.new_facts(snapshot_log, existing))
+    n = added.count()
+    if n:
+        added.select(*FACT_COLUMNS).write.option("batchsize", batch_size).jdbc(url, table, mode="append",
+                                                                                properties=properties)
+    return n
