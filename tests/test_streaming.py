@@ -170,6 +170,7 @@ def test_replayed_batch_overwrites_its_own_output(spark):
     counts = DeltaLog(spark, f"{work}/c", StructType([StructField("airline", StringType()),
                                                        StructField("delayed_status", StringType())])).create()
     run = _upsert_with_deltas(table, [(counts, lambda df: df.select("airline", "delayed_status"))], "flight_id")
+    # Facts made up for the test: flight 2 is revised in batch 1 and a new unclassified flight appears.
     first = spark.createDataFrame([(1, "A", "on_time"), (2, "A", "too_late")], schema)
     revised = spark.createDataFrame([(2, "A", "on_time"), (3, None, None)], schema)
     run(first, 0)
