@@ -32,3 +32,14 @@ def initial_bearing_deg(lat1, lon1, lat2, lon2) -> Column:
     x = F.sin(d_lon) * F.cos(phi2)
     y = F.cos(phi1) * F.sin(phi2) - F.sin(phi1) * F.cos(phi2) * F.cos(d_lon)
     return (F.degrees(F.atan2(x, y)) + F.lit(360.0)) % F.lit(360.0)
+
+
+def round_half_even(x, digits: int) -> Column:
+    """Round a double half to even at ``digits`` decimals: scale by 10^digits, round to the
+    nearest integer with ties to even (``rint``), scale back.
+
+    This is how SQL engines such as DuckDB round doubles; ``bround`` instead rounds the shortest
+    decimal text of the double and can differ from it in the last kept digit.
+    """
+    scale = F.lit(float(10 ** digits))
+    return F.rint(_col(x) * scale) / scale

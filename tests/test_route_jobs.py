@@ -30,8 +30,8 @@ CASES = [
 ODD_TIE_COLUMNS = {"log_plan_reconciliation": ["flight_id", "observed_at"]}
 
 KEYED_WITH_ROUNDING = {
-    "flight_position_estimates": (2, 0.0101),
-    "close_approach_pairs": (3, 0.05),
+    "flight_position_estimates": (2, 1e-9),
+    "close_approach_pairs": (3, 1e-6),
     "log_plan_reconciliation": (2, 1e-6),
 }
 
@@ -51,7 +51,7 @@ def test_job_matches_sql(spark, duck, folder, job, sql):
         assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols))
         return
     if job.__name__ in KEYED_WITH_ROUNDING:
-        # Values rounded half-even to a few decimals may differ by one unit in the last digit.
+        # Matched on keys; floating results compared within a small absolute tolerance.
         nkeys, tol = KEYED_WITH_ROUNDING[job.__name__]
         assert_rows_by_key(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols), nkeys, tol)
         return
