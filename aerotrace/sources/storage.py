@@ -1,12 +1,13 @@
 """Where jobs keep checkpoints and intermediate tables.
 
 Stream checkpoints, stream sinks and lineage cuts of iterative jobs must live on storage
-every executor and a restarted driver can reach. The root is the cluster's
-``spark.checkpoint.dir`` (or the directory set with ``SparkContext.setCheckpointDir``);
-when neither is set, the session's warehouse directory is used, which on a cluster is
-shared storage as well.
+that every executor and a restarted driver can reach: the folder the cluster names in
+``spark.checkpoint.dir`` (or the one set with ``SparkContext.setCheckpointDir``). A local
+session without either gets a fresh folder of its own; on a cluster a missing setting is an
+error, since each machine would write to its own disk.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
-    root = None
-    try:
-        root = sc.getCheckpointDir()
-    except Exception:
-        root = None
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_aerotrace_checkpoints"
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="aerotrace-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -38,10 +35,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs call this every few rounds so plans stay small and a lost executor
     recomputes from the last written round, not from the first. Unlike
-    ``DataFrame.checkpoint`` this computes ``df`` once. The folders are left in place: the
-    returned frame reads from them.
+    ``DataFrame.checkpoint`` this computes ``df`` once. The folder is left in place, as the
+    returned frame reads from it; ``WorkTables`` also removes tables that are done with.
     """
-    spark = df.sparkSession
-    path = fresh_work_dir(spark, "lineage")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return WorkTables(df.sparkSession, "lineage").write(df)
+
+
+class WorkTables:
+    """Intermediate Parquet tables of one run, in a fresh folder under the checkpoint root."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = fresh_work_dir(spark, job)
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` once and return it read back."""
+        path = f"{self._root}/{len(self._paths)}"
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._paths.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of tables that this object wrote and nothing reads any more."""
+        sc = self._spark.sparkContext
+        for table, path in self._paths:
+            if any(table is t for t in tables):
+                folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
