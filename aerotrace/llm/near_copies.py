@@ -5,8 +5,9 @@ group of copies is one node from then on. Every bag gets a signature whose entri
 two bags with a probability equal to their weighted Jaccard similarity. Bags that agree in a band
 of entries are candidates, and candidates are compared exactly.
 
-Within a bucket of candidates, members are compared with one pivot at a time, and only while they
-are in different classes, so buckets of near copies take about one comparison per member.
+Within a bucket of candidates, members are compared with some pivots at a time, and only while
+they are in different classes. Pivots come from outside the bucket's largest class. So a bucket
+of near copies takes a few comparisons per member, and a stray member is compared with all.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from aerotrace.sources.storage import WorkTables
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
+#: Pivots of each bucket in a round; any number gives the same classes.
+PIVOTS = 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -148,7 +151,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     signed = tables.write(_signed(keyed))
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("text_key").alias("text_key"), F.min("bands").alias("bands"))
-    members = nodes.select("node", "text_key", F.explode("bands").alias("band"))
+    members = nodes.select("node", "text_key", "bands", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = tables.write(members.join(crowded, "band"))
     candidates = tables.write(members.groupBy("text_key").agg(F.min("node").alias("node")))
@@ -156,26 +159,33 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     # copies of a text give equal sets, of which any one serves
     sets = tables.write(_shingle_sets(texts.groupBy("node").agg(F.min("text").alias("text"))))
     classes = tables.write(candidates.select("node", F.col("node").alias("class")))
-    members = members.select("band", "node")
+    members = members.select("band", "node", "bands")
     while True:
-        placed = tables.write(members.join(classes, "node"))
-        live = placed.groupBy("band").agg(
-            F.min(F.struct("node", "class")).alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high")
-        ).where("low != high").select("band", "pivot")
-        rest = placed.join(live, "band").where("node != pivot.node")
-        members = tables.write(rest.select("band", "node", "class", "pivot"))
-        pairs = members.where("class != pivot.class").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
-        if members.isEmpty():
+        placed = members.join(classes, "node")
+        largest = placed.groupBy("band").agg(F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
+        members = tables.write(placed.join(largest.where("low != high").select("band", "main"), "band"))
+        pivots = tables.write(
+            members.where("class != main")
+            .groupBy("band", F.pmod("node", F.lit(PIVOTS)).alias("slot"))
+            .agg(F.min(F.struct("node", "class", "bands")).alias("pivot"))
+            .select("band", "pivot")
+        )
+        if pivots.isEmpty():
             break
+        # pairs that share several bands meet in the first
+        once = F.get(F.array_intersect("pivot.bands", "bands"), F.lit(0)) == F.col("band")
+        pairs = members.join(pivots, "band").where((F.col("class") != F.col("pivot.class")) & once)
         both = F.size(F.array_intersect("a_set", "b_set"))
         links = (
-            pairs.join(sets.withColumnsRenamed({"node": "b", "shingles": "b_set"}), "b")
+            pairs.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
+            .join(sets.withColumnsRenamed({"node": "b", "shingles": "b_set"}), "b")
             .join(sets.withColumnsRenamed({"node": "a", "shingles": "a_set"}), "a")
             .where(both >= F.lit(similarity) * (F.size("a_set") + F.size("b_set") - both))
             .select("a", "b")
         )
-        classes = _merged(tables, classes, tables.write(links))
-        members = members.select("band", "node")
+        classes = _merged(tables, classes, links)
+        done = pivots.select("band", F.col("pivot.node").alias("node"))
+        members = members.select("band", "node", "bands").join(done, ["band", "node"], "left_anti")
     return signed.drop("bands").join(classes, "node", "left").select("doc_id", "text_key", F.coalesce("class", "node").alias("class"))
 
 
