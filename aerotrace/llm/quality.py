@@ -92,31 +92,32 @@ def adaptive_limits(measured: DataFrame, spread: float = 4.0, least_rows: int =
     their language, and languages of fewer those of all documents.
     """
     names = list(LIMITED)
-    merged = [F.kll_merge_agg_double(F.col(k)).alias(k) for k in names]
-    groups = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.col(f"measures.{k}")).alias(k) for k in names]
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(F.col(k)).alias(k) for k in names]]
+    quartiles = F.struct(
+        "n",
+        *[F.array(*[F.kll_sketch_get_quantile_double(F.col(k), F.lit(q)) for q in (0.25, 0.5, 0.75)]).alias(k) for k in names],
     )
-    wider = {
-        "language": groups.groupBy("lang").agg(F.sum("n").alias("n"), *merged),
-        "all": groups.groupBy(F.lit(True).alias("every")).agg(F.sum("n").alias("n"), *merged),
-    }
-    language, every = (
-        t.select(*[c for c in ("lang", "every") if c in t.columns], F.struct("n", *names).alias(k)) for k, t in wider.items()
+    groups = WorkTables(measured.sparkSession, "quality").write(
+        measured.groupBy("lang", "source").agg(
+            F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.col(f"measures.{k}")).alias(k) for k in names]
+        )
     )
+    languages = groups.groupBy(F.col("lang").alias("_lang")).agg(*merged).select("_lang", quartiles.alias("language"))
+    every = groups.agg(*merged).where("n > 0").select(quartiles.alias("all")).first()
+    if every is None:
+        every = [{k: [0.0] * 3 for k in names}]
+    of_all = F.struct(F.lit(0).cast("long").alias("n"), *[F.array(*map(F.lit, every[0][k])).alias(k) for k in names])
+    own, language = F.col("own"), F.col("language")
     found = (
-        groups.select("lang", "source", F.struct("n", *names).alias("own"))
-        .join(language.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
-        .join(every, F.col("every"))
+        groups.select("lang", "source", quartiles.alias("own"))
+        .join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
         .withColumn(
-            "chosen",
-            F.when(F.col("own.n") >= least_rows, F.col("own"))
-            .when(F.col("language.n") >= least_rows, F.col("language"))
-            .otherwise(F.col("all")),
+            "chosen", F.when(own["n"] >= least_rows, own).when(language["n"] >= least_rows, language).otherwise(of_all)
         )
     )
     limits = []
     for k, floor in LIMITED.items():
-        low, mid, high = (F.kll_sketch_get_quantile_double(F.col(f"chosen.{k}"), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, mid, high = (F.col(f"chosen.{k}")[i] for i in range(3))
         limits.append((mid - F.greatest(F.lit(floor), spread * (mid - low))).alias(f"{k}_low"))
         limits.append((mid + F.greatest(F.lit(floor), spread * (high - mid))).alias(f"{k}_high"))
     return found.select("lang", "source", *limits)
