@@ -39,8 +39,8 @@ def shard_ranges(keyed: DataFrame, shards: int, ranges: int = RANGES) -> tuple[l
     """Splitters of the key order, and for each range between them its (range, shard,
     first slot). ``keyed`` has text_key, id_key and size.
 
-    About ``ranges`` keys per shard are sampled. A range over twice the usual size is cut
-    again until it holds one key only, so a hot text spreads over as many ranges as it needs.
+    About ``ranges`` keys per shard are sampled. A range with over twice the usual size beside
+    its largest row is cut again, so a hot text spreads over as many ranges as it needs.
     """
     total = keyed.agg(F.sum("size")).first()[0] or 0
     every = max(1.0, total / (shards * ranges))
@@ -48,9 +48,9 @@ def shard_ranges(keyed: DataFrame, shards: int, ranges: int = RANGES) -> tuple[l
     while True:
         sizes = _with_ranges(keyed, splitters).groupBy("range").agg(
             F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "id_key")).alias("low"),
-            F.max(F.struct("text_key", "id_key")).alias("high"),
+            F.max(F.struct("text_key", "id_key")).alias("high"), F.max("size").alias("largest"),
         ).orderBy("range").collect()
-        full = [r["range"] for r in sizes if r["size"] > 2 * every and r["low"] != r["high"]]
+        full = [r["range"] for r in sizes if r["size"] - r["largest"] > 2 * every and r["low"] != r["high"]]
         if not full:
             break
         inside = _with_ranges(keyed, splitters).where(F.col("range").isin(full))
