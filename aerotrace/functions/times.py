@@ -85,3 +85,10 @@ def hours_between(later, earlier) -> Column:
 def add_micros(ts, micros) -> Column:
     """Shift a TIMESTAMP_NTZ by a whole number of microseconds (a BIGINT column)."""
     return _col(ts) + F.expr("INTERVAL 1 MICROSECOND") * _col(micros).cast("long")
+
+
+def utc_wall_time(instant: str) -> Column:
+    """The UTC wall time, without a zone, of a timestamp column, whatever the session's zone."""
+    return F.expr(
+        f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(unix_micros({instant}) as decimal(18, 0)) / 1000000)"
+    )

@@ -7,6 +7,8 @@ the shared checkpoint folder so plans stay short and a lost executor does not re
 round. The driver only reads one number per round to decide whether to stop.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +64,13 @@ def busiest_origin(schedule: DataFrame) -> DataFrame:
     )
 
 
-def hop_distances(sources: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search: fewest directed legs from ``sources`` (``airport_id``) to every
     reachable node, as (airport_id, hops). Unreachable nodes are absent."""
     links = cut_lineage(edges.select("src", "dst").distinct())
     reached = cut_lineage(sources.select("airport_id", F.lit(0).alias("hops")))
     frontier = reached
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         step = (
             frontier.join(links, frontier["airport_id"] == links["src"])
             .select(F.col("dst").alias("airport_id"))
@@ -84,14 +86,14 @@ def hop_distances(sources: DataFrame, edges: DataFrame, max_rounds: int = 10_000
     return reached.select("airport_id", F.col("hops").cast("int"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components by minimum-label propagation: (airport_id, component_id,
     component_size), component_id being the smallest id in the component."""
     undirected = cut_lineage(
         edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     labels = cut_lineage(nodes.select("airport_id", F.col("airport_id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = labels.join(undirected, labels["airport_id"] == undirected["src"]).select(
             F.col("dst").alias("airport_id"), "label"
         )

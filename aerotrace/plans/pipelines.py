@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrace.operators import feed, landings, reports
-from aerotrace.schemas import FACT_COLUMNS, FACT_SCHEMA, SNAPSHOT_LOG_SCHEMA, TYPED_SNAPSHOT_COLUMNS
+from aerotrace.schemas import FACT_COLUMNS, FACT_SCHEMA, TYPED_SNAPSHOT_COLUMNS
 from aerotrace.sources.sinks import write_report_csv
 from aerotrace.sources.storage import cut_lineage
 from aerotrace.sources.topics import publish
@@ -53,7 +53,7 @@ def run_daily_batch(spark: SparkSession, log_path: str, facts_path: str, reports
     """The daily batch: load newly landed flights, then write the reports over the enlarged
     fact table. An error in the load raises before any report is written; rerunning adds no
     facts and rewrites identical reports."""
-    log = spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(log_path)
+    log = spark.read.parquet(log_path)  # times as text, or typed as the ingest writes them
     load_new_facts(spark, log, facts_path)
     facts = spark.read.schema(FACT_SCHEMA).parquet(facts_path)
     return write_reports(spark, facts, reports_dir)
@@ -96,9 +96,14 @@ def reclassify_facts(spark: SparkSession, facts: DataFrame, out_path: str, sligh
 
 def quarantine_feed(spark: SparkSession, records: DataFrame, quarantine_path: str) -> DataFrame:
     """Append records that cannot yield flights, value and reason included, to the quarantine
-    table; return the passing records, unchanged, for the ingest."""
+    table, each once however often it is read; return the passing records, unchanged, for the
+    ingest."""
     distinct = feed.distinct_records(records)
-    feed.quarantine(distinct).write.mode("append").parquet(quarantine_path)
+    failing = feed.quarantine(distinct)
+    failing.limit(0).write.mode("append").parquet(quarantine_path)
+    known = spark.read.schema(failing.schema).parquet(quarantine_path).select(*feed.RECORD_KEY)
+    added = cut_lineage(failing.join(known, feed.RECORD_KEY, "left_anti"))
+    added.write.mode("append").parquet(quarantine_path)
     return feed.relayable_records(distinct)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotrace.functions.times import utc_wall_time
 from aerotrace.schemas import FEED_RECORD_SCHEMA
 
 
@@ -20,6 +21,6 @@ def feed_scan(spark: SparkSession, path: str, streaming: bool = False) -> DataFr
     return raw.select(
         F.lit(0).cast("int").alias("topic_partition"),
         F.xxhash64("path").alias("message_offset"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        utc_wall_time("modificationTime").alias("received_at"),
         F.col("content").alias("value"),
     ).select(*[f.name for f in FEED_RECORD_SCHEMA.fields])

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotrace.functions.times import utc_wall_time
 from aerotrace.schemas import FEED_RECORD_SCHEMA
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger=None) -> DataFrame:
-    """A table of ``tables_dir`` (``<name>.parquet`` files) read as a stream of new files."""
+    """The table ``<name>.parquet`` of ``tables_dir``, a folder of part files or a single file,
+    read as a stream of new files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return folder_stream(spark, f"{tables_dir}/{name}.parquet", schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -36,6 +42,6 @@ def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **opti
     return reader.load().select(
         F.col("partition").cast("int").alias("topic_partition"),
         F.col("offset").alias("message_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+        utc_wall_time("timestamp").alias("received_at"),
         F.col("value"),
     ).select(*[f.name for f in FEED_RECORD_SCHEMA.fields])

@@ -55,8 +55,9 @@ def start_late_message_quarantine(records: DataFrame, late: KeyedChangelog, on_t
             F.lit(-1).cast("int").alias("topic_partition"),
             F.lit(-1).cast("long").alias("message_offset"),
             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"),
-            F.to_json(F.struct(
-                F.date_format("_carried", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("observed_at"))).cast("binary").alias("value"),
+            F.to_json(
+                F.struct(F.col("_carried").alias("observed_at")), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+            ).cast("binary").alias("value"),
         )
         flagged = feed.late_records(seed.unionByName(recs), max_lag_minutes).where(F.col("message_offset") >= 0)
         late.write_batch(flagged, batch_id)

@@ -14,10 +14,10 @@ from aerotrace.streaming import facts as stream_facts
 from aerotrace.streaming import feed as stream_feed
 from aerotrace.streaming import live
 from aerotrace.streaming.changelog import DeltaLog, KeyedChangelog
-from aerotrace.streaming.sources import folder_stream
+from aerotrace.streaming.sources import folder_stream, table_stream
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
-from tests.conftest import data_root, register_views
+from tests.conftest import data_root, register_views, tables_dir
 
 CASES = [
     (streams.feed_relay_stream, streams.FEED_RELAY_STREAM_SQL, None),
@@ -180,3 +180,16 @@ def test_replayed_batch_overwrites_its_own_output(spark):
     assert got == {("A", "on_time"): 2, (None, None): 1}
     assert sorted((r.flight_id, r.delayed_status) for r in table.current().collect() if r.delayed_status) == [
         (1, "on_time"), (2, "on_time")]
+
+
+def test_a_table_stored_as_a_folder_streams_the_same_rows(spark, tmp_path):
+    """Large tables are folders of part files; a stream reads them like a single file."""
+    one = spark.read.schema(FEED_RECORD_SCHEMA).parquet(f"{tables_dir('sf0.001')}/feed_messages.parquet")
+    one.repartition(3).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    counts = []
+    for k, folder in enumerate((tables_dir("sf0.001"), str(tmp_path))):
+        stream = table_stream(spark, folder, "feed_messages", FEED_RECORD_SCHEMA)
+        query = stream.writeStream.format("memory").queryName(f"folder_rows_{k}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        counts.append(spark.table(f"folder_rows_{k}").count())
+    assert counts == [one.count()] * 2 and counts[0] > 0
