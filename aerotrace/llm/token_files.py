@@ -41,7 +41,8 @@ class EliasFano:
         raw = np.frombuffer(data, np.uint8, offset=_HEAD.size)
         self._low, self._high = raw[:low_bytes], raw[low_bytes:]
         ones = np.bitwise_count(self._high)
-        self._before = np.concatenate([[0], np.cumsum(np.add.reduceat(ones, np.arange(0, len(ones), _EVERY)))]) if len(ones) else np.zeros(1, int)
+        ones = np.append(ones.astype(np.int64), np.zeros(-len(ones) % _EVERY, np.int64))
+        self._before = np.concatenate([[0], np.cumsum(ones.reshape(-1, _EVERY).sum(axis=1))])
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:

@@ -140,7 +140,7 @@ def test_network_gradients_match_differences():
 
 def test_scores_of_odd_texts_are_probabilities():
     """The insult is made up for the test."""
-    texts = pa.array([f"plain text number {i} " + ("you grumbleton" if i % 2 else "of words") for i in range(60)])
+    texts = pa.array([f"plain text number {i} of words" + (" you grumbleton" if i % 2 else "") for i in range(60)])
     model = toxicity.train(texts, np.arange(60) % 2.0)
-    scores = model.score(pa.array(["", " ", "x", "some grumbleton here", "plain " * 5000]))
+    scores = model.score(pa.array(["", " ", "x", "you grumbleton of words", "plain text number of words " * 2000]))
     assert ((scores >= 0) & (scores <= 1)).all() and scores[3] > 0.5 > scores[4]
