@@ -5,12 +5,12 @@ group of copies is one node from then on. Every bag gets a signature whose entri
 two bags with a probability equal to their weighted Jaccard similarity. Bags that agree in a band
 of entries are candidates, and candidates are compared exactly.
 
-Within a bucket of candidates, members are compared with some pivots at a time, and only while
-they are in different classes. Pivots come from outside the bucket's largest class. So a bucket
-of near copies takes a few comparisons per member, and a stray member is compared with all.
+First every member of a bucket of candidates is compared with one of them, which joins most
+groups of near copies. What then lies outside a bucket's largest class is compared with all of the
+bucket, in cells of bounded size that return the classes they link, not the pairs they compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from aerotrace.sources.storage import WorkTables
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
-#: Pivots of each bucket in a round; any number gives the same classes.
-PIVOTS = 32
+#: Shingles on each side of a cell of comparisons; any number gives the same classes.
+CELL = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,7 +86,8 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n: i
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, node (one number for equal bags; null without words) and bands."""
+    """doc_id, text_key, node (one number for equal bags; null without words), size (the number
+    of shingles) and bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2 << 20):
@@ -98,14 +99,20 @@ def _signed(docs: DataFrame) -> DataFrame:
                 keys = mixed(keys * _STEP + entries[:, :, r])
             node = np.zeros(n, np.uint64)
             np.add.at(node, owner, mixed(shingles ^ mixed(counts.astype(np.uint64))))
-            none = np.bincount(owner, minlength=n) == 0
+            size = np.bincount(owner, counts, n).astype(np.int64)
             offsets = pa.array(np.arange(n + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), rows.column("text_key"), pa.array(node.view(np.int64), mask=none), pa.ListArray.from_arrays(offsets, as_long(keys.ravel()))],
-                names=["doc_id", "text_key", "node", "bands"],
+                [
+                    rows.column("doc_id"),
+                    rows.column("text_key"),
+                    pa.array(node.view(np.int64), mask=size == 0),
+                    pa.array(size),
+                    pa.ListArray.from_arrays(offsets, as_long(keys.ravel())),
+                ],
+                names=["doc_id", "text_key", "node", "size", "bands"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, text_key long, node long, bands array<long>")
+    return docs.mapInArrow(sign, "doc_id long, text_key long, node long, size long, bands array<long>")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -124,19 +131,83 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(listed, "node long, shingles array<long>")
 
 
-def _merged(tables: WorkTables, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` (node, class) with the classes of linked nodes (a, b) made one, under the
+def _merged(tables: WorkTables, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``classes`` (node, class) with the classes of each pair (a, b) made one, under the
     smallest number. Every pass hooks each class to its smallest neighbour."""
-    of = lambda name: classes.select(F.col("node").alias(name), F.col("class").alias(f"{name}_class"))
-    pairs = tables.write(links.join(of("a"), "a").join(of("b"), "b").select("a_class", "b_class").distinct())
+    pairs = tables.write(pairs.distinct())
     while True:
-        low, high = F.least("a_class", "b_class"), F.greatest("a_class", "b_class")
+        low, high = F.least("a", "b"), F.greatest("a", "b")
         moves = tables.write(pairs.where(low != high).groupBy(high.alias("old")).agg(F.min(low).alias("new")))
         if moves.isEmpty():
             return classes
         now = lambda df, c: df.join(moves.withColumnRenamed("old", c), c, "left").withColumn(c, F.coalesce("new", c)).drop("new")
         classes = tables.write(now(classes, "class").select("node", "class"))
-        pairs = tables.write(now(now(pairs, "a_class"), "b_class").select("a_class", "b_class").distinct())
+        pairs = tables.write(now(now(pairs, "a"), "b").select("a", "b").where("a != b").distinct())
+
+
+def _compare_cell(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares the rows of a cell marked ``stray`` with the others. Returns pairs (a, b) of
+    classes that join all those with a link between them, fewer than there are classes."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        stray, groups = cell["stray"].to_numpy(), cell["class"].to_numpy()
+        sizes = cell["shingles"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+        flat = cell["shingles"].combine_chunks().flatten().to_numpy()
+        known, codes = np.unique(flat, return_inverse=True)
+        ends = np.cumsum(sizes)
+        others = np.flatnonzero(~stray)
+        pairs, root = [], {c: c for c in groups.tolist()}
+
+        def top(c: int) -> int:
+            while root[c] != c:
+                root[c] = c = root[root[c]]
+            return c
+
+        if len(others):
+            other_codes = codes[np.repeat(~stray, sizes)]
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            marked = np.zeros(len(known), np.int32)
+            for i in np.flatnonzero(stray):
+                own = codes[ends[i] - sizes[i] : ends[i]]
+                marked[own] = 1
+                both = np.add.reduceat(marked[other_codes], starts)
+                marked[own] = 0
+                linked = both >= similarity * (sizes[i] + sizes[others] - both)
+                for c in np.unique(groups[others[linked]]).tolist():
+                    a, b = top(int(groups[i])), top(c)
+                    if a != b:
+                        root[a] = b
+                        pairs.append((int(groups[i]), c))
+        a, b = zip(*pairs) if pairs else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """Deals members of buckets (band, node, size, class) that hold several classes into cells
+    (band, i, j): those outside the bucket's largest class, marked ``stray``, meet all others."""
+    totals = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    buckets = (
+        totals.groupBy("band")
+        .agg(F.max(F.struct("n", "class", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+        .where(F.col("main.n") < F.col("n"))
+        .select(
+            "band",
+            F.col("main.class").alias("main"),
+            F.least("n", F.ceil(F.col("size") / CELL)).alias("wide"),
+            F.least(F.col("n") - F.col("main.n"), F.ceil((F.col("size") - F.col("main.size")) / CELL)).alias("high"),
+        )
+    )
+    dealt = placed.join(buckets, "band")
+    number = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    rows = dealt.select("band", "node", "class", all_of("high").alias("i"), number("wide").alias("j"), F.lit(False).alias("stray"))
+    strays = dealt.where("class != main").select(
+        "band", "node", "class", number("high").alias("i"), all_of("wide").alias("j"), F.lit(True).alias("stray")
+    )
+    return rows.unionByName(strays)
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -150,43 +221,29 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     tables = WorkTables(docs.sparkSession, "near_copies")
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     signed = tables.write(_signed(keyed))
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("text_key").alias("text_key"), F.min("bands").alias("bands"))
-    members = nodes.select("node", "text_key", "bands", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = tables.write(members.join(crowded, "band"))
+    nodes = signed.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("text_key", "size", "bands")])
+    members = nodes.select("node", "text_key", "size", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
+    members = tables.write(members.join(buckets, "band"))
     candidates = tables.write(members.groupBy("text_key").agg(F.min("node").alias("node")))
     texts = keyed.join(candidates, "text_key").select("text", "node")
     # copies of a text give equal sets, of which any one serves
     sets = tables.write(_shingle_sets(texts.groupBy("node").agg(F.min("text").alias("text"))))
-    classes = tables.write(candidates.select("node", F.col("node").alias("class")))
-    members = members.select("band", "node", "bands")
-    while True:
-        placed = members.join(classes, "node")
-        largest = placed.groupBy("band").agg(F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
-        members = tables.write(placed.join(largest.where("low != high").select("band", "main"), "band"))
-        pivots = tables.write(
-            members.where("class != main")
-            .groupBy("band", F.pmod("node", F.lit(PIVOTS)).alias("slot"))
-            .agg(F.min(F.struct("node", "class", "bands")).alias("pivot"))
-            .select("band", "pivot")
-        )
-        if pivots.isEmpty():
-            break
-        # pairs that share several bands meet in the first
-        once = F.get(F.array_intersect("pivot.bands", "bands"), F.lit(0)) == F.col("band")
-        pairs = members.join(pivots, "band").where((F.col("class") != F.col("pivot.class")) & once)
-        both = F.size(F.array_intersect("a_set", "b_set"))
-        links = (
-            pairs.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
-            .join(sets.withColumnsRenamed({"node": "b", "shingles": "b_set"}), "b")
-            .join(sets.withColumnsRenamed({"node": "a", "shingles": "a_set"}), "a")
-            .where(both >= F.lit(similarity) * (F.size("a_set") + F.size("b_set") - both))
-            .select("a", "b")
-        )
-        classes = _merged(tables, classes, links)
-        done = pivots.select("band", F.col("pivot.node").alias("node"))
-        members = members.select("band", "node", "bands").join(done, ["band", "node"], "left_anti")
-    return signed.drop("bands").join(classes, "node", "left").select("doc_id", "text_key", F.coalesce("class", "node").alias("class"))
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    links = (
+        members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+        .join(sets.withColumnsRenamed({"node": "a", "shingles": "a_set"}), "a")
+        .join(sets.withColumnsRenamed({"node": "b", "shingles": "b_set"}), "b")
+        .where(both >= F.lit(similarity) * (F.size("a_set") + F.size("b_set") - both))
+        .select("a", "b")
+    )
+    classes = _merged(tables, candidates.select("node", F.col("node").alias("class")), links)
+    # pivots have met all of their buckets
+    rest = members.where("n > 2 and node != pivot").select("band", "node", "size")
+    cells = _cells(tables.write(rest.join(classes, "node")))
+    links = cells.join(sets, "node").groupBy("band", "i", "j").applyInArrow(_compare_cell(similarity), "a long, b long")
+    classes = _merged(tables, classes, links)
+    return signed.drop("bands", "size").join(classes, "node", "left").select("doc_id", "text_key", F.coalesce("class", "node").alias("class"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -46,6 +46,30 @@ def test_near_copies_keep_the_smallest_id_and_every_other_text(docs):
     assert kept == sorted(map(str, [1, 4, 5, 6, None, 7, 8, 9, 10, 11]))
 
 
+@pytest.mark.parametrize("cell", [64, 1 << 17])
+def test_near_copies_of_a_loose_group_are_linked_as_by_brute_force(spark, monkeypatch, cell):
+    """Made-up variants of one text, many of them alike by less than the least similarity."""
+    monkeypatch.setattr(near_copies, "CELL", cell)
+    rng = np.random.default_rng(11)
+    texts = []
+    for i in range(90):
+        made = words(0, 100).split()
+        for at in rng.integers(0, 100, rng.integers(1, 5)):
+            made[at] = f"new{i}_{at}"
+        texts.append(" ".join(made))
+    bags = [{tuple(t.split()[k : k + 5]) for k in range(96)} for t in texts]
+    expected = list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j]) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert 1 < len(set(expected)) < 90
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_copies.near_copy_classes(made).groupBy("class").agg({"doc_id": "collect_set"}).collect()
+    assert sorted(sorted(r[1]) for r in found) == sorted([i for i in range(90) if expected[i] == c] for c in set(expected))
+
+
 def test_signatures_estimate_the_similarity_of_bags():
     rng = np.random.default_rng(3)
     shingles = rng.integers(1, 1 << 62, 60).astype(np.uint64)
