@@ -10,6 +10,7 @@ groups of near copies. What then lies outside a bucket's largest class is compar
 bucket, in cells of bounded size that return the classes they link, not the pairs they compared.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -86,8 +87,8 @@ def signatures(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n: i
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, node (one number for equal bags; null without words), size (the number
-    of shingles) and bands."""
+    """doc_id, text_key, row, node (one number for equal bags; null without words), size (the
+    number of shingles), bands, and the text in compressed form, as it is shuffled later."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2 << 20):
@@ -105,22 +106,40 @@ def _signed(docs: DataFrame) -> DataFrame:
                 [
                     rows.column("doc_id"),
                     rows.column("text_key"),
+                    rows.column("row"),
                     pa.array(node.view(np.int64), mask=size == 0),
                     pa.array(size),
                     pa.ListArray.from_arrays(offsets, as_long(keys.ravel())),
+                    pa.array([zlib.compress(t, 3) for t in rows.column("text").cast(pa.binary()).to_pylist()], pa.binary()),
                 ],
-                names=["doc_id", "text_key", "node", "size", "bands"],
+                names=["doc_id", "text_key", "row", "node", "size", "bands", "packed"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, text_key long, node long, size long, bands array<long>")
+    return docs.mapInArrow(sign, "doc_id long, text_key long, row long, node long, size long, bands array<long>, packed binary")
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, text) of compressed texts, one by one or in groups of about a megabyte."""
+    nodes, texts, size = [], [], 0
+    made = lambda: pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(texts, pa.string())], names=["node", "text"])
+    for batch in batches:
+        for node, packed in zip(batch.column("node"), batch.column("packed")):
+            nodes.append(node.as_py())
+            texts.append(zlib.decompress(packed.as_buffer()).decode())
+            size += len(texts[-1])
+            if size > 1 << 20:
+                yield made()
+                nodes, texts, size = [], [], 0
+    if nodes:
+        yield made()
+
+
+def _shingle_sets(signed: DataFrame) -> DataFrame:
     """(node, shingles): each bag as a set, the k-th copy of a shingle being an element of its
     own, so that sizes of intersections are those of bags."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 2 << 20):
+        for rows in text_slices(_unpacked(batches), 2 << 20):
             owner, shingles, counts = _bags(rows)
             copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             each = mixed(np.repeat(shingles, counts) + mixed(copy.astype(np.uint64)))
@@ -128,7 +147,7 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays([rows.column("node"), pa.ListArray.from_arrays(offsets, as_long(each))], names=["node", "shingles"])
 
-    return docs.mapInArrow(listed, "node long, shingles array<long>")
+    return signed.select("node", "packed").mapInArrow(listed, "node long, shingles array<long>")
 
 
 def _merged(tables: WorkTables, classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -220,15 +239,14 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """
     tables = WorkTables(docs.sparkSession, "near_copies")
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    signed = tables.write(_signed(keyed))
-    nodes = signed.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("text_key", "size", "bands")])
-    members = nodes.select("node", "text_key", "size", F.explode("bands").alias("band"))
+    signed = tables.write(_signed(keyed.withColumn("row", F.monotonically_increasing_id())))
+    # copies of a text give equal bags, of which any one serves
+    nodes = tables.write(signed.where("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("row", "size", "bands")]))
+    members = nodes.select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
     members = tables.write(members.join(buckets, "band"))
-    candidates = tables.write(members.groupBy("text_key").agg(F.min("node").alias("node")))
-    texts = keyed.join(candidates, "text_key").select("text", "node")
-    # copies of a text give equal sets, of which any one serves
-    sets = tables.write(_shingle_sets(texts.groupBy("node").agg(F.min("text").alias("text"))))
+    candidates = tables.write(nodes.select("node", "row", "size").join(members.select("node").distinct(), "node"))
+    sets = tables.write(_shingle_sets(signed.select("row", "packed").join(candidates, "row")))
     both = F.size(F.array_intersect("a_set", "b_set"))
     links = (
         members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
@@ -239,11 +257,11 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     )
     classes = _merged(tables, candidates.select("node", F.col("node").alias("class")), links)
     # pivots have met all of their buckets
-    rest = members.where("n > 2 and node != pivot").select("band", "node", "size")
-    cells = _cells(tables.write(rest.join(classes, "node")))
+    rest = members.where("n > 2 and node != pivot").select("band", "node")
+    cells = _cells(tables.write(rest.join(classes, "node").join(candidates.select("node", "size"), "node")))
     links = cells.join(sets, "node").groupBy("band", "i", "j").applyInArrow(_compare_cell(similarity), "a long, b long")
     classes = _merged(tables, classes, links)
-    return signed.drop("bands", "size").join(classes, "node", "left").select("doc_id", "text_key", F.coalesce("class", "node").alias("class"))
+    return signed.select("doc_id", "text_key", "node").join(classes, "node", "left").select("doc_id", "text_key", F.coalesce("class", "node").alias("class"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
