@@ -3,7 +3,7 @@
 The index is a table of segments. A segment covers a few megabytes of documents and lists, for
 each word, the places where it stands. A phrase is looked up from its rarest word on: those
 places, less the word's offset in the phrase, are the possible starts, and each further word
-keeps the starts that its own places confirm. Segments are searched independently, so no word
+keeps the starts that its own places confirm; all phrases of a block of items go together. Segments are searched independently, so no word
 however frequent gathers in one task, and the index serves any number of test sets.
 """
 
@@ -20,6 +20,8 @@ from aerotrace.sources.storage import WorkTables
 WINDOW = 10
 #: Characters of test items searched at a time, which bounds what every task is sent.
 BLOCK_CHARS = 10_000_000
+#: Windows and possible starts that a task holds at a time; any numbers give the same matches.
+MOST_WINDOWS, MOST_STARTS = 1 << 16, 1 << 20
 SEGMENT_SCHEMA = "documents struct<doc_id: array<bigint>, text_key: array<bigint>>, starts binary, words binary, word_starts binary, places binary"
 HIT_SCHEMA = "doc_id long, text_key long, n_words long, start int, length int, item_id string, exact boolean"
 
@@ -44,46 +46,71 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 class _Segment:
-    """One row of the index, opened for searching."""
+    """One row of the index, opened for searching. Words go by their numbers in the segment."""
 
     def __init__(self, row: dict):
         read = lambda name, kind: np.frombuffer(row[name], kind)
-        self.starts, self.words = read("starts", "<i4"), read("words", np.uint64)
-        self._from, self._places = read("word_starts", "<i4"), read("places", "<i4")
-
-    def places(self, word: np.uint64) -> np.ndarray:
-        i = int(np.searchsorted(self.words, word))
-        if i == len(self.words) or self.words[i] != word:
-            return self._places[:0]
-        return self._places[self._from[i] : self._from[i + 1]]
-
-    def phrase(self, words: np.ndarray) -> np.ndarray:
-        """Places where ``words`` stand consecutively within one document."""
-        lists = [self.places(w) for w in words]
-        found = None
-        for k in sorted(range(len(words)), key=lambda k: len(lists[k])):
-            own = lists[k] - k
-            found = own if found is None else found[np.isin(found, own, assume_unique=True)]
-            if not len(found):
-                return found
-        return found[self.document(found) == self.document(found + len(words) - 1)]
-
-    def together(self, words: np.ndarray, within: int) -> np.ndarray:
-        """First places of stretches of ``within`` words that hold all ``words`` in any order,
-        one for each place of the rarest."""
-        lists = sorted((self.places(w) for w in np.unique(words)), key=len)
-        found = lists[0]
-        low, high = found, found
-        for own in lists[1:]:
-            if not len(found) or not len(own):
-                return found[:0]
-            after = np.searchsorted(own, found)
-            left, right = own[np.maximum(after - 1, 0)], own[np.minimum(after, len(own) - 1)]
-            near = np.where(np.abs(found - left) <= np.abs(right - found), left, right)
+        self.starts, self._words = read("starts", "<i4"), read("words", np.uint64)
+        self._from, self._places = read("word_starts", "<i4").astype(np.int64), read("places", "<i4")
+        self._counts, self._n = np.diff(self._from), len(self._places)
+        owners = np.repeat(np.arange(len(self._counts)), self._counts)
+        # all lists in one rising row, and turned round: lookups in many lists are one call
+        self._lists = owners * self._n + self._places
+        self._word_at = np.empty(self._n, np.int64)
+        self._word_at[self._places] = owners
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of every word, -1 for those that the segment lacks."""
+        if not self._n:
+            return np.full(len(hashes), -1)
+        found = np.minimum(np.searchsorted(self._words, hashes), len(self._words) - 1)
+        return np.where(self._words[found] == hashes, found, -1)
+
+    def matches(self, phrases: np.ndarray, within: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """(phrase, place, exact) for phrases of equal length, one in each row: those whose words
+        stand consecutively, and, with ``within`` above 0, stretches of that many words that
+        hold them in any order. Both start from every place of a phrase's rarest word."""
+        whole = np.flatnonzero((phrases >= 0).all(axis=1))
+        order = np.argsort(self._counts[phrases[whole]], axis=1, kind="stable")
+        words = np.take_along_axis(phrases[whole], order, axis=1)
+        ends = np.cumsum(self._counts[words[:, 0]])
+        first = 0
+        while first < len(whole):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + MOST_STARTS, "right")))
+            n = self._counts[words[first:last, 0]]
+            row = np.repeat(np.arange(first, last), n)
+            place = self._places[np.repeat(self._from[words[first:last, 0]] - np.cumsum(n) + n, n) + np.arange(n.sum())].astype(np.int64)
+            found, at = self._consecutive(words, order, row, place)
+            yield whole[found], at, True
+            if within:
+                found, at = self._together(words, row, place, within)
+                yield whole[found], at, False
+            first = last
+
+    def _consecutive(self, words, offsets, row, place) -> tuple[np.ndarray, np.ndarray]:
+        size = words.shape[1]
+        start = place - offsets[row, 0]
+        keep = (start >= 0) & (start + size <= self._n)
+        for k in range(1, size):
+            row, start = row[keep], start[keep]
+            keep = self._word_at[start + offsets[row, k]] == words[row, k]
+        row, start = row[keep], start[keep]
+        keep = self.document(start) == self.document(start + size - 1)
+        return row[keep], start[keep]
+
+    def _together(self, words, row, place, within: int) -> tuple[np.ndarray, np.ndarray]:
+        low = high = place
+        for k in range(1, words.shape[1]):
+            word = words[row, k]
+            after = np.searchsorted(self._lists, word * self._n + place)
+            left = self._places[np.maximum(after - 1, self._from[word])]
+            right = self._places[np.minimum(after, self._from[word + 1] - 1)]
+            near = np.where(np.abs(place - left) <= np.abs(right - place), left, right)
             low, high = np.minimum(low, near), np.maximum(high, near)
             keep = high - low < within
-            found, low, high = found[keep], low[keep], high[keep]
-        return low[self.document(low) == self.document(high)]
+            row, place, low, high = row[keep], place[keep], low[keep], high[keep]
+        keep = self.document(low) == self.document(high)
+        return row[keep], low[keep]
 
     def document(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, places, "right") - 1
@@ -106,38 +133,41 @@ def _search(index: DataFrame, block, window: int, within: int) -> DataFrame:
     given = index.sparkSession.sparkContext.broadcast(block)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = split_texts(pa.array([text for _, text in given.value]), folded=True)
-        hashes, items = vocabulary.hashes(), []
-        for k, (item, _) in enumerate(given.value):
-            words = hashes[vocabulary.starts[k] : vocabulary.starts[k + 1]]
-            size = min(window, len(words))
-            if size:
-                items.append((item, [words[i : i + size] for i in range(len(words) - size + 1)]))
+        vocabulary = split_texts(pa.array([text for _, text in given.value], pa.string()), folded=True)
+        hashes, sizes = vocabulary.hashes(), np.diff(vocabulary.starts)
+        lengths = np.minimum(window, sizes)
+        n = np.where(sizes > 0, sizes - lengths + 1, 0)
+        item = np.repeat(np.arange(len(sizes)), n)
+        first = vocabulary.starts[item] + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        names = np.array([name for name, _ in given.value], object)
+        # windows of one length at a time, in blocks of bounded size
+        blocks = [
+            (size, of_size[i : i + MOST_WINDOWS])
+            for size in np.unique(lengths[item])
+            for of_size in [np.flatnonzero(lengths[item] == size)]
+            for i in range(0, len(of_size), MOST_WINDOWS)
+        ]
         for batch in batches:
             for row in batch.to_pylist():
-                segment, out = _Segment(row), []
-                known = set(segment.words.tolist())
-                for item, windows in items:
-                    held = np.array([int(w) in known for w in np.concatenate([windows[0], *[x[-1:] for x in windows[1:]]])])
-                    for i, words in enumerate(windows):
-                        if held[i : i + len(words)].all():
-                            exact = segment.phrase(words)
-                            near = segment.together(words, within) if len(words) == window else exact[:0]
-                            out += [(p, len(words), item, True) for p in exact] + [(p, within, item, False) for p in near]
-                place = np.array([o[0] for o in out], np.int64)
-                owner = segment.document(place)
+                segment = _Segment(row)
+                numbers, counts = segment.numbers(hashes), np.diff(segment.starts)
                 ids, keys = (np.array(row["documents"][k], object) for k in ("doc_id", "text_key"))
-                sizes = np.diff(segment.starts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[owner], pa.int64()),
-                        pa.array(keys[owner], pa.int64()),
-                        pa.array(sizes[owner], pa.int64()),
-                        pa.array(place - segment.starts[owner], pa.int32()),
-                        *[pa.array([o[k] for o in out], t) for k, t in ((1, pa.int32()), (2, pa.string()), (3, pa.bool_()))],
-                    ],
-                    names=["doc_id", "text_key", "n_words", "start", "length", "item_id", "exact"],
-                )
+                for size, windows in blocks:
+                    phrases = numbers[first[windows, None] + np.arange(size)]
+                    for found, place, exact in segment.matches(phrases, within if size == window else 0):
+                        owner = segment.document(place)
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array(ids[owner], pa.int64()),
+                                pa.array(keys[owner], pa.int64()),
+                                pa.array(counts[owner], pa.int64()),
+                                pa.array(place - segment.starts[owner], pa.int32()),
+                                pa.array(np.full(len(found), size if exact else within), pa.int32()),
+                                pa.array(names[item[windows[found]]], pa.string()),
+                                pa.array(np.full(len(found), exact)),
+                            ],
+                            names=["doc_id", "text_key", "n_words", "start", "length", "item_id", "exact"],
+                        )
 
     return index.mapInArrow(hits, HIT_SCHEMA)
 
