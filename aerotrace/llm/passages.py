@@ -70,12 +70,14 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
             # an anchor known to be shared goes its own way; one row tells the other slices of it
             key = np.where(known, mixed(found ^ mixed(ids.view(np.uint64))), found)
             told = first[known[first]] if len(first) else first
-            join = lambda own, more: np.concatenate([own, more])
+            # by document, and with the hash only where the key is another, rows compress best
+            by_text = np.argsort(owner, kind="stable")
+            join = lambda own, more: np.concatenate([own[by_text], more])
             yield _table(
                 key=as_long(join(key, found[told])),
                 doc_id=join(ids, ids[told]),
                 tag=join(tags, tags[told]),
-                hash=as_long(join(found, found[told])),
+                hash=as_long(join(np.where(known, found, np.uint64(0)), np.zeros(len(told), np.uint64))),
                 state=join(known.astype(np.int8), np.full(len(told), 2, np.int8)),
             )
 
@@ -84,15 +86,23 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
     shared = asked.withColumn("other", F.min("doc_id").over(same) != F.max("doc_id").over(same)).where(
         (F.col("state") == 1) | ((F.col("state") == 0) & F.col("other"))
     )
-    return shared.groupBy("doc_id").agg(F.collect_list(F.struct("tag", "hash")).alias("anchors"))
+    anchor = F.when(F.col("state") == 1, F.col("hash")).otherwise(F.col("key"))
+    return shared.groupBy("doc_id").agg(F.collect_list(F.struct("tag", anchor.alias("hash"))).alias("anchors"))
+
+
+def _opened(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """doc_id, anchors, text and tag of rows that come whole, as ``_row``."""
+    row = batch.column("_row")
+    return _table(doc_id=batch.column("doc_id"), anchors=batch.column("anchors"), text=row.field("text"), tag=row.field("_tag"))
 
 
 def _repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, runs): runs (tag, first, last) of starts of windows that a smaller doc_id holds.
-    ``docs`` has the anchors of every document that shares any."""
+    ``docs`` has doc_id, the anchors of every document that shares any, and ``_row`` with its
+    text and tag."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(map(_opened, batches)):
             words = split_texts(rows.column("text"))
             hashes, owners = words.hashes(), words.owners()
             places, found = _anchors(words.starts, hashes)
@@ -131,14 +141,14 @@ def _repeated_windows(docs: DataFrame) -> DataFrame:
                 doc_id=all_ids[owner],
                 tag=tags[owner],
                 first=join(r_own[first], own[open_]).astype(np.int32),
-                last=join(r_own[last], own[open_]).astype(np.int32),
+                more=join(r_own[last] - r_own[first], np.zeros(int(open_.sum()), np.int64)).astype(np.int32),
                 known=join(np.ones(len(first), bool), np.zeros(int(open_.sum()), bool)),
             )
 
-    asked = docs.mapInArrow(ask, "key long, doc_id long, tag int, first int, last int, known boolean")
+    asked = docs.mapInArrow(ask, "key long, doc_id long, tag int, first int, more int, known boolean")
     least = F.min("doc_id").over(Window.partitionBy("key"))
     repeated = asked.withColumn("least", least).where(F.col("known") | (F.col("least") < F.col("doc_id")))
-    return repeated.groupBy("doc_id").agg(F.collect_list(F.struct("tag", "first", "last")).alias("runs"))
+    return repeated.groupBy("doc_id").agg(F.collect_list(F.struct("tag", "first", (F.col("first") + F.col("more")).alias("last"))).alias("runs"))
 
 
 def _cut(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
@@ -177,12 +187,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed").withColumn("_tag", F.hash("text"))
     read = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.col("_tag").alias("tag"))
-    # both joins below read this one exchange of the texts
-    dealt = docs.select(F.col("doc_id").cast("long").alias("_id"), F.struct(*docs.columns).alias("_row")).repartition("_id")
+    # both joins below read this one exchange of the texts: they need the same columns, and an id in
+    # every row, for which rows without one take a hash that spreads them
+    id_ = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("no id")))
+    dealt = docs.select(id_.alias("_id"), F.struct(*docs.columns).alias("_row")).repartition("_id")
     shared = _shared_anchors(read)
     near = dealt.join(shared, dealt["_id"] == shared["doc_id"], "left").where("anchors is not null")
     mine = F.transform(F.filter("anchors", lambda a: a["tag"] == F.col("_row._tag")), lambda a: a["hash"])
-    runs = _repeated_windows(near.select("doc_id", F.col("_row.text").alias("text"), F.col("_row._tag").alias("tag"), mine.alias("anchors")))
+    runs = _repeated_windows(near.select("doc_id", "_row", mine.alias("anchors")))
     own = F.filter("runs", lambda r: r["tag"] == F.col("_row._tag"))
     cut_words = F.pandas_udf(_cut, "text string, n_words long, n_removed long")
     cut = cut_words(F.col("_row.text"), F.transform(own, lambda r: r["first"]), F.transform(own, lambda r: r["last"]))
