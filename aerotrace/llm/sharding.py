@@ -45,6 +45,7 @@ def shard_ranges(keyed: DataFrame, shards: int, ranges: int = RANGES) -> tuple[l
     total = keyed.agg(F.sum("size")).first()[0] or 0
     every = max(1.0, total / (shards * ranges))
     splitters = sorted({(text, _LOWEST) for text, _ in _sample(keyed, every)})
+    finer = every
     while True:
         sizes = _with_ranges(keyed, splitters).groupBy("range").agg(
             F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "id_key")).alias("low"),
@@ -54,7 +55,9 @@ def shard_ranges(keyed: DataFrame, shards: int, ranges: int = RANGES) -> tuple[l
         if not full:
             break
         inside = _with_ranges(keyed, splitters).where(F.col("range").isin(full))
-        found = set(_sample(inside, every / 2)) | {tuple(r["high"]) for r in sizes if r["range"] in set(full)}
+        # the draw is a fixed one, so only a finer one finds new keys
+        finer /= 2
+        found = set(_sample(inside, finer)) | {tuple(r["high"]) for r in sizes if r["range"] in set(full)}
         splitters = sorted(set(splitters) | found)
     placed, done, slots = [], 0, [0] * shards
     for r in sizes:
