@@ -10,6 +10,7 @@ Spark commits the blocks, so files of failed tasks never count.
 import os
 import struct
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from aerotrace.sources.storage import fresh_work_dir
 BLOCK_SCHEMA = "part int, block int, first_id long, n_documents long, n_ids long, id_bytes int, doc_ids binary, bounds binary, ids binary"
 _HEAD = struct.Struct("<QQB")
 _EVERY = 256
+#: Different words that a task remembers before it starts afresh, which bounds its memory.
+MOST_WORDS = 500_000
 
 
 class EliasFano:
@@ -74,19 +77,39 @@ class EliasFano:
         return (places - np.arange(self.n) << self.width) + self._lows(0, self.n)
 
 
-def _encoded(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of ``texts``, and how many each text has."""
-    if not by_word:
-        found = [e.ids for e in tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
-        return np.fromiter((i for ids in found for i in ids), np.uint32), np.array([len(x) for x in found], np.int64)
-    words = split_texts(texts)
-    own = [e.ids for e in tokenizer.encode_batch(words.vocabulary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(x) for x in own], np.int64)
-    first, flat = np.cumsum(sizes) - sizes, np.fromiter((i for ids in own for i in ids), np.uint32, int(sizes.sum()))
-    each = sizes[words.codes]
-    ends = np.concatenate([[0], np.cumsum(each)])
-    ids = flat[np.repeat(first[words.codes] - ends[:-1], each) + np.arange(ends[-1])]
-    return ids, np.diff(ends[words.starts])
+class _WordEncoder:
+    """Encodes texts word by word, and each different word once for as long as it is remembered."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._sizes, self._ids = np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._numbers) > MOST_WORDS:
+            self._forget()
+        words = split_texts(texts)
+        vocabulary = words.vocabulary.to_pylist()
+        new = [w for w in vocabulary if w not in self._numbers]
+        if new:
+            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            self._sizes = np.append(self._sizes, np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)))
+            self._ids = np.append(self._ids, np.array(found.ids, np.uint32))
+            self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
+        number = np.array([self._numbers[w] for w in vocabulary], np.int64)[words.codes]
+        first, each = (np.cumsum(self._sizes) - self._sizes)[number], self._sizes[number]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        ids = self._ids[np.repeat(first - ends[:-1], each) + np.arange(ends[-1])]
+        return ids, np.diff(ends[words.starts])
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found = [e.ids for e in tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+    return np.fromiter((i for ids in found for i in ids), np.uint32), np.array([len(x) for x in found], np.int64)
 
 
 def write_token_files(
@@ -106,8 +129,10 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True
+        # gives the ids of some texts, and how many each text has
+        encoded = _WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)
         for block, rows in enumerate(text_slices(batches)):
-            ids, sizes = _encoded(tokenizer, rows.column("text"), by_word)
+            ids, sizes = encoded(rows.column("text"))
             ends = np.cumsum(sizes + 1)
             out = np.full(ends[-1], end_id, f"<u{id_bytes}")
             keep = np.ones(len(out), bool)
