@@ -92,6 +92,18 @@ def test_runs_of_three_lines_go(docs):
     assert left[5] is None and left[6] == "" and left[7] == "short text"
 
 
+def test_short_runs_go_with_many_words_or_as_whole_documents(spark):
+    """Made-up documents of one to four lines."""
+    long, half = words(0, 50), words(100, 25)
+    texts = [
+        long, "short text", "own\n" + long + "\nend", "short text", "short text\nmore", half + "\n\n" + half + " x", "new\n" + half + "\n" + half + " x",
+        half + "\nnew", "two\nlines", "two\nlines\n", long + "\n" + long,
+    ]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r["text"] for r in lines.remove_repeated_runs(made).orderBy("doc_id").collect()]
+    assert left == [long, "short text", "own\nend", "", "short text\nmore", texts[5], "new", half + "\nnew", "two\nlines", "", ""]
+
+
 def test_contaminated_texts_go_and_clean_ones_stay(spark, docs):
     items = spark.createDataFrame([("a", words(20, 12))], "item_id string, text string")
     kept = {r["doc_id"] for r in decontaminate.drop_contaminated(docs, items).collect()}
