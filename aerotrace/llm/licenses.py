@@ -1,13 +1,16 @@
 """License notices in documents: fixed phrases, and an exact set-similarity join of text blocks
 with notice templates.
 
-A block (a line of the text) matches a template when it holds at least the threshold share of
-the template's distinct words. The join orders a template's words from rare to frequent over
-all documents. A matching block must hold one of the first few (prefix filter), have enough
-words itself (length filter), and hold its first shared word early enough for the rest to
-suffice (positional filter); only such pairs are compared in full.
+A text matches a template where a stretch of it, a little longer than the longest template and
+regardless of line breaks, holds at least the threshold share of the template's distinct words.
+Blocks of twice that length that overlap by half hold every stretch. The join orders a template's
+words from rare to frequent over all documents. A block with a match must hold one of the first
+few (prefix filter), have enough words itself (length filter), and hold its first shared word
+early enough for the rest to suffice (positional filter); only in such pairs are the stretches
+compared in full.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +35,8 @@ TEMPLATES = (
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
 )
 THRESHOLD = 0.85
+#: Words of a stretch for each word of the longest template; leaves room for comment marks and changes.
+ROOM = 1.25
 
 
 def _phrase_starts(words: Column, phrase: str) -> Column:
@@ -46,17 +51,34 @@ def _template_words(spark: SparkSession, templates) -> DataFrame:
     return given.withColumn("words", F.array_distinct(folded_words(F.col("template"))))
 
 
-def scan_texts(docs: DataFrame, templates=TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
+def _stretch(given: DataFrame) -> int:
+    """Words of the stretches that are compared with the templates ``given``."""
+    return math.ceil(ROOM * (given.select(F.max(F.size(folded_words(F.col("template"))))).first()[0] or 1))
+
+
+def scan_texts(docs: DataFrame, templates=TEMPLATES, phrases: dict[str, str] = PHRASES, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without its text, in one pass over it, with
 
     * n_words, the number of words; none in a null text;
     * places: the first word's place and the label of every occurrence of a phrase;
-    * blocks: for each line, which words of any template it holds.
+    * blocks: overlapping blocks of words that hold enough words of any templates to match one;
+      ``words`` has null for words of no template, ``lines`` the line of each in the first half.
 
     Columns of these names are replaced. ``templates`` is a short list of (label, text).
     """
-    known = F.array(*map(F.lit, sorted({w for r in _template_words(docs.sparkSession, templates).collect() for w in r["words"]})))
+    given = _template_words(docs.sparkSession, templates)
+    template_words, length = [r["words"] for r in given.collect()], _stretch(given)
+    known = F.array(*map(F.lit, sorted({w for t in template_words for w in t})))
+    least = min((math.ceil(len(t) * threshold - 1e-9) for t in template_words), default=0)
     words = F.col("_words")
+    block = lambda i: F.slice(words, i + 1, 2 * length)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_line_of") - 1, F.lit(0)), F.lit(length))
+    blocks = F.transform(
+        F.filter(starts, lambda i: F.size(F.array_intersect(known, block(i))) >= least),
+        lambda i: F.struct(
+            F.transform(block(i), lambda w: F.when(F.array_contains(known, w), w)).alias("words"), F.slice("_line_of", i + 1, length).alias("lines")
+        ),
+    )
 
     def found(phrase: str, label: str) -> Column:
         at = F.when(F.array_contains(words, phrase.split()[0]), _phrase_starts(words, phrase))
@@ -66,25 +88,26 @@ def scan_texts(docs: DataFrame, templates=TEMPLATES, phrases: dict[str, str] = P
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), folded_words)
     return (
         docs.withColumn("_lines", lines)
-        .withColumn("_words", F.flatten("_lines"))
+        .withColumns({"_words": F.flatten("_lines"), "_line_of": F.flatten(F.transform("_lines", lambda x, i: F.array_repeat(i, F.size(x))))})
         .withColumns(
             {
                 "n_words": F.size(words).cast("long"),
                 "places": F.concat(*[found(*p) for p in phrases.items()]),
-                "blocks": F.transform("_lines", lambda x: F.array_intersect(known, x)),
+                "blocks": blocks,
             }
         )
-        .drop("text", "_lines", "_words")
+        .drop("text", "_lines", "_words", "_line_of")
     )
 
 
 def matching_blocks(scanned: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """Every line that holds at least ``threshold`` of a template's words, given the result of
-    ``scan_texts`` for the same templates: ``document`` (the row but its blocks), line (from
-    0), label, template and containment."""
+    """Every line from which on a stretch holds at least ``threshold`` of a template's words,
+    given the result of ``scan_texts`` for the same templates and threshold: ``document`` (the
+    row but its blocks; equal rows count as one), line (from 0), label, template and the best
+    containment. The stretch may go on over further lines."""
     rows = scanned.select(
-        F.struct(*[c for c in scanned.columns if c != "blocks"]).alias("document"), F.posexplode("blocks").alias("line", "held")
-    )
+        F.struct(*[c for c in scanned.columns if c != "blocks"]).alias("document"), F.explode("blocks").alias("block")
+    ).withColumn("held", F.array_compact(F.array_distinct("block.words")))
     counts = {r["word"]: r["count"] for r in rows.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
     given = _template_words(scanned.sparkSession, templates)
     known = {w for r in given.collect() for w in r["words"]}
@@ -96,16 +119,24 @@ def matching_blocks(scanned: DataFrame, templates=TEMPLATES, threshold: float =
         .select("*", F.posexplode("words").alias("position", "word"))
         .where(F.col("position") <= size - F.col("least"))
     )
-    common = F.array_intersect("words", "held")
+    common, length = F.array_intersect("words", "held"), _stretch(given)
+    # a stretch begins with a word of the template, in the first half of just one block
+    stretch = lambda line, i: F.when(
+        F.array_contains("words", F.get("block.words", i)),
+        F.struct(line.alias("line"), F.size(F.array_intersect("words", F.slice("block.words", i + 1, length))).alias("n")),
+    )
     return (
         rows.withColumn("held", F.array_intersect(order, F.col("held")))
         .select("*", F.posexplode("held").alias("place", "word"))
-        .join(prefixes, "word")
+        .join(F.broadcast(prefixes), "word")
         # too few known words in all, or from this one on, to hold enough of the template
         .where((F.size("held") >= F.col("least")) & (F.size("held") - F.col("place") >= F.col("least")))
         # each pair once: at the rarest word that both hold
         .where((F.get(common, F.lit(0)) == F.col("word")) & (F.size(common) >= F.col("least")))
-        .select("document", "line", "label", "template", (F.size(common) / size).alias("containment"))
+        .select("document", "label", "template", "least", size.alias("size"), F.explode(F.transform("block.lines", stretch)).alias("found"))
+        .where(F.col("found.n") >= F.col("least"))
+        .groupBy("document", F.col("found.line").alias("line"), "label", "template")
+        .agg(F.max(F.col("found.n") / F.col("size")).alias("containment"))
     )
 
 

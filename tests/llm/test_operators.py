@@ -132,6 +132,17 @@ def test_notices_match_by_most_of_their_words(spark):
     assert [tuple(r) for r in found] == [(1, 1, "gpl-3")]
 
 
+def test_notices_match_across_lines_but_not_from_far_apart(spark):
+    """Made-up source files with a notice at different places, and its words scattered."""
+    notice = licenses.TEMPLATES[0][1].split()
+    wrapped = "\n".join(" * " + " ".join(notice[i : i + 5]) for i in range(0, len(notice), 5))
+    texts = [words(0, n) + "\n" + wrapped + "\n" + words(0, 90) for n in (1, 30, 60, 95)] + [" ".join(w + " " + words(0, 9) for w in notice)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.matching_blocks(licenses.scan_texts(made)).where("containment = 1").select("document.doc_id", "line", "label").collect()
+    assert sorted(map(tuple, found)) == [(i, 1, "mit") for i in range(4)]
+    assert licenses.matching_blocks(licenses.scan_texts(made.where("doc_id = 4"))).count() == 0
+
+
 @pytest.mark.parametrize("values", [[], [0], [5], [1, 1, 1], [0, 3, 3, 900_000], list(range(0, 90_000, 7))])
 def test_elias_fano_gives_back_every_number(values):
     coded = token_files.EliasFano(token_files.EliasFano.encode(np.array(values, np.int64)))
