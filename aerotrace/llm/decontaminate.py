@@ -98,19 +98,32 @@ class _Segment:
         keep = self.document(start) == self.document(start + size - 1)
         return row[keep], start[keep]
 
+    def _around(self, word: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last place of every word before ``place`` (or -1), and the first from there on (or past the end)."""
+        at = np.searchsorted(self._lists, word * self._n + place)
+        before = np.where(at > self._from[word], self._places[np.maximum(at - 1, 0)], -1)
+        return before, np.where(at < self._from[word + 1], self._places[np.minimum(at, self._n - 1)], self._n)
+
     def _together(self, words, row, place, within: int) -> tuple[np.ndarray, np.ndarray]:
-        low = high = place
+        """The last stretch around every place that holds all words of the row, if there is one."""
+        document = self.document(place)
+        lowest, end = np.maximum(self.starts[document], place - within + 1), self.starts[document + 1]
         for k in range(1, words.shape[1]):
-            word = words[row, k]
-            after = np.searchsorted(self._lists, word * self._n + place)
-            left = self._places[np.maximum(after - 1, self._from[word])]
-            right = self._places[np.minimum(after, self._from[word + 1] - 1)]
-            near = np.where(np.abs(place - left) <= np.abs(right - place), left, right)
-            low, high = np.minimum(low, near), np.maximum(high, near)
-            keep = high - low < within
-            row, place, low, high = row[keep], place[keep], low[keep], high[keep]
-        keep = self.document(low) == self.document(high)
-        return row[keep], low[keep]
+            before, after = self._around(words[row, k], place)
+            keep = (before >= lowest) | (after < np.minimum(place + within, end))
+            row, place, lowest, end = row[keep], place[keep], lowest[keep], end[keep]
+        found = []
+        low = place
+        while len(row):
+            first = low
+            for k in range(words.shape[1]):
+                before, after = self._around(words[row, k], low)
+                # a word that comes too late is only in stretches from its place before on
+                first = np.where(after < np.minimum(low + within, end), first, np.minimum(first, before))
+            found.append((row[first == low], low[first == low]))
+            keep = (first < low) & (first >= lowest)
+            row, low, lowest, end = row[keep], first[keep], lowest[keep], end[keep]
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (row, low)
 
     def document(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, places, "right") - 1
@@ -154,7 +167,7 @@ def _search(index: DataFrame, block, window: int, within: int) -> DataFrame:
                 ids, keys = (np.array(row["documents"][k], object) for k in ("doc_id", "text_key"))
                 for size, windows in blocks:
                     phrases = numbers[first[windows, None] + np.arange(size)]
-                    for found, place, exact in segment.matches(phrases, within if size == window else 0):
+                    for found, place, exact in segment.matches(phrases, within if size > 1 else 0):
                         owner = segment.document(place)
                         yield pa.RecordBatch.from_arrays(
                             [
@@ -178,7 +191,8 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, within:
     One row per match: doc_id and text_key of the document, its n_words, the first word's
     place, the length in words, item_id, and exact. Exact matches are occurrences of
     ``window`` consecutive words of an item, or of all words of a shorter one. The others are
-    stretches of ``within`` words that hold the words of a window in another order. Items
+    stretches of ``within`` words that hold the words of a window, or all words of a shorter
+    item, in any order: the last such stretch around each place of the rarest word. Items
     without words match nothing.
     """
     tables = WorkTables(index.sparkSession, "decontaminate")

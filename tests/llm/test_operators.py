@@ -110,6 +110,29 @@ def test_contaminated_texts_go_and_clean_ones_stay(spark, docs):
     assert kept == {None, 5, 6, 7, 8, 9, 10, 11}
 
 
+def test_words_in_another_order_are_found_as_by_brute_force(spark):
+    """Made-up texts of few different words, so that each stands in many places."""
+    rng = np.random.default_rng(7)
+    draw = lambda n, kinds: " ".join(f"w{i}" for i in rng.zipf(1.4, n) % kinds)
+    texts, items = [draw(n, 40) for n in (5, 60, 60, 120, 200)], [draw(n, 40) for n in (2, 3, 4, 5, 6, 7, 8, 9, 10, 12) * 4]
+    expected = set()
+    for d, text in enumerate(texts):
+        split = text.split()
+        held = [set(split[i : i + 20]) for i in range(len(split))]
+        for k, item in enumerate(items):
+            own = item.split()
+            windows = [set(own[i : i + 10]) for i in range(max(1, len(own) - 9))]
+            if any(w <= h for w in windows for h in held):
+                expected.add((d, str(k)))
+    index = decontaminate.build_index(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    found = decontaminate.find_items(index, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).where("not exact").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and 20 < len(expected) < 180
+    for r in found:
+        held = texts[r["doc_id"]].split()[r["start"] : r["start"] + r["length"]]
+        own = items[int(r["item_id"])].split()
+        assert any(set(own[i : i + 10]) <= set(held) for i in range(max(1, len(own) - 9))) and held[0] in own
+
+
 def test_shards_are_gapless_and_even(spark):
     made = spark.range(500).selectExpr("id as doc_id", "repeat('x', cast(id % 50 as int)) as text")
     found = sharding.into_shards(made, 5).selectExpr("shard", "slot", "length(text) + 16 as size").toPandas()
