@@ -233,13 +233,19 @@ def held_out(doc_id: Column) -> Column:
 
 def fit(docs: DataFrame, labels: DataFrame, most_texts: int = MOST_TEXTS) -> Model:
     """Learn from documents with a ``toxic`` label that aren't held out, ``most_texts`` of each
-    label at most, drawn by a hash of their ids."""
+    label at most, drawn by a hash of their ids. Scores are corrected for the share of each
+    label that was drawn, so they mean the same however many labels there are."""
     usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    counts = {int(r["toxic"]): r["count"] for r in usable.groupBy("toxic").count().collect()}
     draw = lambda label: usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
     found = docs.select("doc_id", "text").join(F.broadcast(draw(1).unionByName(draw(0))), "doc_id").where("text is not null").orderBy("doc_id").toArrow()
     if not found.num_rows:
         return train(pa.array([""]), np.zeros(1))
-    return train(found["text"].combine_chunks(), found["toxic"].to_numpy().astype(np.float64))
+    model = train(found["text"].combine_chunks(), found["toxic"].to_numpy().astype(np.float64))
+    # labelled texts for each one drawn; their ratio is how far the sample's odds are off
+    toxic, others = (max(1, counts.get(label, 0) / most_texts) for label in (1, 0))
+    model.network.p["b"] += np.float32(np.log(toxic / others))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

@@ -214,3 +214,10 @@ def test_scores_of_odd_texts_are_probabilities():
     model = toxicity.train(texts, np.arange(60) % 2.0)
     scores = model.score(pa.array(["", " ", "x", "you grumbleton of words", "plain text number of words " * 2000]))
     assert ((scores >= 0) & (scores <= 1)).all() and scores[3] > 0.5 > scores[4]
+
+
+def test_scores_mean_the_same_however_few_texts_are_drawn(spark):
+    """Made-up texts that tell nothing of their labels; a tenth are toxic."""
+    made = spark.range(600).selectExpr("id as doc_id", "concat('plain text of words ', id % 7) as text", "cast(id % 10 = 0 as int) as toxic")
+    for most in (1200, 40):
+        assert toxicity.fit(made, made, most).score(pa.array(["plain text of words 3"]))[0] < 0.3
