@@ -19,14 +19,14 @@ from aerotrace.sources.storage import WorkTables
 LIMITED = {"symbol_share": 0.05, "repeat_share": 0.35, "dup_line_share": 0.4, "word_length": 4.0}
 
 
-def _repeated_words(packed: Column, low: Column) -> Column:
-    """Words inside three-word windows that occur twice or more. ``packed`` holds a sorted
-    number for each window: its hash, with its place in the bits of ``low``."""
+def _repeated_words(windows: Column) -> Column:
+    """Words inside three-word windows that occur twice or more. ``windows`` holds the hash and
+    the place of each window, sorted."""
 
     def same(a, b):
-        return F.when(a.bitwiseXOR(b).between(F.lit(0), low), F.array(a.bitwiseAND(low), b.bitwiseAND(low)))
+        return F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"]))
 
-    twice = F.filter(F.zip_with(packed, F.slice(packed, 2, F.size(packed)), same), lambda x: x.isNotNull())
+    twice = F.filter(F.zip_with(windows, F.slice(windows, 2, F.size(windows)), same), lambda x: x.isNotNull())
     places = F.sort_array(F.array_distinct(F.flatten(twice)))
     start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
     return F.aggregate(
@@ -41,21 +41,20 @@ def measure(docs: DataFrame) -> DataFrame:
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words (words in
     three-word windows that occur twice or more), and the shares of ``LIMITED``. A null or
     empty text has no words and zeros everywhere. Repeated windows are told apart by hashes
-    of 64 bits less those that count the text's words.
+    of 64 bits.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    words, low = F.col("_words"), F.col("_low")
+    words = F.col("_words")
     windows = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(-1 - low).bitwiseOR(i.cast("long")),
+        lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.cast("long").alias("place")),
     )
     n, chars, m = F.col("measures.n_words"), F.col("measures.word_chars"), "measures."
     counted = (
         docs.drop("measures")
         .withColumn("_words", plain_words(F.col("text")))
-        .withColumn("_low", (F.pow(2, F.length(F.bin(F.size(words)))) - 1).cast("long"))
-        .withColumn("_packed", F.sort_array(windows))
+        .withColumn("_windows", F.sort_array(windows))
         .withColumn("_lines", lines)
         .withColumn(
             "measures",
@@ -64,11 +63,11 @@ def measure(docs: DataFrame) -> DataFrame:
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
                 (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                _repeated_words(F.col("_packed"), low).alias("n_repeat_words"),
+                _repeated_words(F.col("_windows")).alias("n_repeat_words"),
                 F.size("_lines").cast("long").alias("n_lines"),
             ),
         )
-        .drop("_words", "_low", "_packed", "_lines")
+        .drop("_words", "_windows", "_lines")
     )
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
     return counted.withColumn(

@@ -41,6 +41,14 @@ def test_every_row_operator_takes_odd_and_no_rows(spark, docs):
     assert sharding.into_shards(docs.limit(0)).count() == 0
 
 
+def test_different_windows_of_long_texts_are_no_repeats(spark):
+    """Made-up text; its first and last windows have hashes that agree in the upper 46 bits."""
+    text = "x545384 y z " + words(0, 140_000) + " x17602364 y z"
+    made = spark.createDataFrame([(1, text), (2, "a b c d a b c")], "doc_id long, text string")
+    found = quality.measure(made).orderBy("doc_id").select("measures.n_repeat_words").collect()
+    assert [r[0] for r in found] == [0, 6]
+
+
 def test_near_copies_keep_the_smallest_id_and_every_other_text(docs):
     kept = sorted(str(r["doc_id"]) for r in near_copies.keep_one_of_each(docs).select("doc_id").collect())
     assert kept == sorted(map(str, [1, 4, 5, 6, None, 7, 8, 9, 10, 11]))
