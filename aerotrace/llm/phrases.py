@@ -27,7 +27,7 @@ SHARDS = 4
 #: Candidates are broadcast as a bitmap of so many bits, however many they are. A fuller bitmap
 #: lets more rare phrases through to the exact count, and loses none.
 FILTER_BITS = 1 << 26
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 _BUCKET = 1 << 15
 
 #: What each byte is: part of a word, a blank between words, or the end of a piece.
@@ -77,18 +77,18 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
         heads = ends[:-1][ends[:-1] < ends[1:]]
         first[heads] = in_word[heads]
         starts = np.flatnonzero(first)
-        breaks = np.cumsum(kinds == _BREAK)
-        breaks += np.repeat(np.arange(len(texts)), np.diff(ends))
-        bytes_before = np.append(np.cumsum(in_word) - in_word, in_word.sum())
-        bounds = np.append(bytes_before[starts], bytes_before[-1])
-        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(_LOWER[raw[in_word]]))
+        breaks = np.cumsum(kinds == _BREAK, dtype=np.int32)
+        breaks += np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends))
+        kept = np.cumsum(in_word, dtype=np.int32)
+        bounds = np.append(kept[starts] - 1, kept[-1:]).astype(np.int64)
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(_LOWER[raw[in_word]])) if len(starts) else pa.array([], pa.large_string())
         coded = words.dictionary_encode()
         owner = np.searchsorted(ends, starts, "right") - 1
         languages = rows.column("lang").fill_null("und").dictionary_encode()
         yield _Slice(
-            coded.indices.to_numpy(zero_copy_only=False).astype(np.int64),
+            coded.indices.to_numpy(zero_copy_only=False),
             breaks[starts],
-            languages.indices.to_numpy(zero_copy_only=False).astype(np.int64)[owner],
+            languages.indices.to_numpy(zero_copy_only=False)[owner],
             coded.dictionary,
             languages.dictionary,
         )
@@ -153,7 +153,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
                 at = np.arange(len(hashes))
                 if n > 1:
                     at = np.flatnonzero(slice_.whole(n) & _in_filter(shared.value[n], slice_.hashes(n, hashes)))
-                group = slice_.language[at]
+                group = slice_.language[at].astype(np.int64)
                 for k in range(n):
                     _, first, group, counts = np.unique(group * size + slice_.codes[at + k], return_index=True, return_inverse=True, return_counts=True)
                 words = [slice_.vocabulary.take(pa.array(slice_.codes[at[first] + k])) for k in range(n)]
