@@ -3,7 +3,7 @@
 Counting starts from shards of the documents. A phrase that reaches the least count over all shards
 has at least its share of it in one of them, so each shard is mined at that lower count, and what is
 frequent in any shard is a candidate. Only candidates are then counted everywhere, exactly. Mining
-knows phrases by 64-bit hashes, two words first, then longer ones whose parts are candidates.
+knows phrases by 64-bit hashes, single words first, then longer ones whose parts are candidates.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ SHARDS = 4
 #: Candidates are broadcast as a bitmap of so many bits, however many they are. A fuller bitmap
 #: lets more rare phrases through to the exact count, and loses none.
 FILTER_BITS = 1 << 26
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 _BUCKET = 1 << 15
 
 #: What each byte is: part of a word, a blank between words, or the end of a piece.
@@ -107,7 +107,7 @@ def _locally_frequent(docs: DataFrame, n: int, parts: np.ndarray | None, min_cou
         shard = TaskContext.get().partitionId() % SHARDS
         for slice_ in _read(batches):
             words, keep = slice_.word_hashes(), slice_.whole(n)
-            if parts is not None:
+            if parts is not None and len(keep):
                 known = _in_filter(parts, slice_.hashes(n - 1, words))
                 keep = keep & known[:-1] & known[1:]
             found, counts = np.unique(slice_.hashes(n, words)[keep], return_counts=True)
@@ -138,7 +138,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     """
     docs = docs.select("text", "lang")
     filters: dict[int, np.ndarray] = {}
-    for n in range(2, max_words + 1):
+    for n in range(1, max_words + 1):
         filters[n] = _locally_frequent(docs, n, filters.get(n - 1), min_count)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -150,9 +150,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
             for n in range(1, max_words + 1):
                 if len(hashes) < n:
                     break
-                at = np.arange(len(hashes))
-                if n > 1:
-                    at = np.flatnonzero(slice_.whole(n) & _in_filter(shared.value[n], slice_.hashes(n, hashes)))
+                at = np.flatnonzero(slice_.whole(n) & _in_filter(shared.value[n], slice_.hashes(n, hashes)))
                 group = slice_.language[at].astype(np.int64)
                 for k in range(n):
                     _, first, group, counts = np.unique(group * size + slice_.codes[at + k], return_index=True, return_inverse=True, return_counts=True)
