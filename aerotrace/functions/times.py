@@ -18,6 +18,8 @@ MONTHS = {
     "Jan": "01", "Feb": "02", "Mar": "03", "Apr": "04", "May": "05", "Jun": "06",
     "Jul": "07", "Aug": "08", "Sep": "09", "Oct": "10", "Nov": "11", "Dec": "12",
 }
+# Weekday abbreviations of HTTP dates, from Monday.
+DAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -54,6 +56,23 @@ def parse_http_date_ntz(text) -> Column:
     return F.when(c.rlike(HTTP_DATE_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
+def iso_text(ts) -> Column:
+    """ISO-8601 text of a zone-less instant, with a six-digit fraction only when it is not zero.
+
+    A cast to text is free of the session zone; ``date_format`` is not.
+    """
+    text = F.translate(_col(ts).cast("string"), " ", "T")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+
+
+def http_date_text(ts) -> Column:
+    """HTTP-date text of a zone-less UTC instant, cut to whole seconds ('Sat, 01 Mar 2025 02:56:04 GMT')."""
+    text = _col(ts).cast("string")
+    day = F.get(F.array(*map(F.lit, DAYS)), F.weekday(ts))
+    month = F.get(F.array(*map(F.lit, MONTHS)), F.month(ts) - 1)
+    return F.concat(day, F.lit(", "), F.substring(text, 9, 2), F.lit(" "), month, F.lit(" "), F.substring(text, 1, 4), F.lit(" "), F.substring(text, 12, 8), F.lit(" GMT"))
+
+
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a Python datetime (or ISO text), read as wall time.
 

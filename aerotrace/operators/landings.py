@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerotrace.functions.delays import LATE_MINUTES, SLIGHT_MINUTES, delay_class
 from aerotrace.functions.times import minutes_between, parse_iso_ntz
-from aerotrace.schemas import FACT_COLUMNS
+from aerotrace.schemas import FACT_COLUMNS, ISO_TIME_FIELDS
 
 
 def landing_rows(snapshots: DataFrame) -> DataFrame:
@@ -16,25 +16,21 @@ def landing_rows(snapshots: DataFrame) -> DataFrame:
     ).where(F.col("landed_at").isNotNull())
 
 
-def earliest_per_key(df: DataFrame, key, order_cols, payload_cols) -> DataFrame:
-    """Per ``key`` the row that is smallest by ``order_cols`` (each ascending, nulls last).
+def earliest(order_cols):
+    """An aggregate ``_best``: the columns ``order_cols`` of the row that is smallest by them (each
+    ascending, nulls last); and the columns that take them out of it.
 
-    Built as ``min(struct(...))``, an aggregate that Spark combines on the map side before the
-    shuffle, so a key holding a large share of the rows costs one row per map task in the
-    exchange instead of landing whole in one task, as a ranking window would.
+    As ``min`` of a struct it is combined on the map side before the shuffle, so a key holding
+    a large share of the rows costs one row per map task in the exchange instead of landing
+    whole in one task, as a ranking window would.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    ordering = []
-    for i, c in enumerate(order_cols):
-        ordering += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_o{i}")]
-    payload = F.struct(*[F.col(c) for c in payload_cols]).alias("_row")
-    best = F.min(F.struct(*ordering, payload)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best._row.*")
+    ordering = [x for i, c in enumerate(order_cols) for x in (F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_o{i}"))]
+    return F.min(F.struct(*ordering)).alias("_best"), [F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order_cols)]
 
 
 def latest_per_key(df: DataFrame, key, order_col: str, payload_cols) -> DataFrame:
     """Per ``key`` a row with the greatest non-null ``order_col`` (rows with a null one are
-    ignored); map-side combined like :func:`earliest_per_key`."""
+    ignored); map-side combined like :func:`earliest`."""
     keys = [key] if isinstance(key, str) else list(key)
     payload = F.struct(*[F.col(c) for c in payload_cols]).alias("_row")
     best = F.max(F.struct(F.col(order_col).alias("_o"), payload)).alias("_best")
@@ -47,25 +43,22 @@ def latest_per_key(df: DataFrame, key, order_col: str, payload_cols) -> DataFram
 
 
 def first_landing(snapshots: DataFrame, payload_cols=None) -> DataFrame:
-    """One row per landed flight: the row with the earliest parsed landing, ties by earliest
-    ``observed_at`` (nulls last). Later polls restamp the landing, so the first stamp is the
-    real one. Remaining ties prefer a row whose scheduled arrival parses. Output keeps
-    ``landed_at`` plus ``payload_cols`` (default: all columns)."""
+    """One row per landed flight: the row with the earliest parsed landing. Later polls restamp the
+    landing, so the first stamp is the real one. Ties go to the earliest ``observed_at``, then the
+    earliest scheduled arrival, then the smallest other values from left to right, nulls last.
+
+    Output is ``flight_id``, ``landed_at`` and ``payload_cols`` (default: all columns), with ISO
+    times parsed. On a stream this is an aggregate for update mode."""
     rows = landing_rows(snapshots)
-    if payload_cols is None:
-        payload_cols = [c for c in rows.columns if c != "flight_id"]
-    payload = [c for c in payload_cols if c not in ("flight_id",)]
-    if "landed_at" not in payload:
-        payload = ["landed_at"] + payload
-    # Rows tied on landing and poll instant are normally replayed copies; when they are not,
-    # the one whose scheduled arrival parses wins, so the delay class is not lost to a blank.
-    rows = rows.withColumn("_no_sched", parse_iso_ntz("scheduled_arrival_time").isNull())
-    return earliest_per_key(rows, "flight_id", ["landed_at", "observed_at", "_no_sched"], payload)
+    payload = [c for c in payload_cols or rows.columns if c not in ("flight_id", "landed_at")]
+    rows = rows.withColumns({c: parse_iso_ntz(c) for c in payload if c in ISO_TIME_FIELDS})
+    leading = [c for c in ("observed_at", "scheduled_arrival_time") if c in payload]
+    best, columns = earliest(["landed_at", *leading, *[c for c in payload if c not in leading]])
+    return rows.groupBy("flight_id").agg(best).select("flight_id", *columns)
 
 
 def fact_rows(first_landings: DataFrame, slight=SLIGHT_MINUTES, late=LATE_MINUTES) -> DataFrame:
-    """The 12 fact columns from first-landing rows: times parsed, delay class derived."""
-    sched_arr = parse_iso_ntz("scheduled_arrival_time")
+    """The 12 fact columns from :func:`first_landing` rows, with the delay class."""
     return first_landings.select(
         "flight_id",
         "airline",
@@ -74,9 +67,9 @@ def fact_rows(first_landings: DataFrame, slight=SLIGHT_MINUTES, late=LATE_MINUTE
         "departure_airport",
         "arrival_city",
         "arrival_airport",
-        parse_iso_ntz("scheduled_departure_time").alias("scheduled_departure_time"),
-        parse_iso_ntz("actual_departure_time").alias("actual_departure_time"),
-        sched_arr.alias("scheduled_arrival_time"),
+        "scheduled_departure_time",
+        "actual_departure_time",
+        "scheduled_arrival_time",
         F.col("landed_at").alias("actual_landed_time"),
     ).withColumn(
         "delayed_status",
@@ -113,11 +106,10 @@ def new_facts(snapshots: DataFrame, existing_facts: DataFrame, slight=SLIGHT_MIN
 def arrival_delays(snapshots: DataFrame, slight=SLIGHT_MINUTES, late=LATE_MINUTES) -> DataFrame:
     """Arrival delay in minutes and delay class of every flight landed per the log."""
     firsts = first_landing(snapshots, ["airline", "scheduled_arrival_time", "observed_at"])
-    sched = parse_iso_ntz("scheduled_arrival_time")
     return firsts.select(
         "flight_id",
         "airline",
-        sched.alias("scheduled_arrival_time"),
+        "scheduled_arrival_time",
         F.col("landed_at").alias("actual_landed_time"),
     ).select(
         "*",
@@ -134,3 +126,20 @@ def reclassify(facts: DataFrame, slight=SLIGHT_MINUTES, late=LATE_MINUTES) -> Da
         delay_class("actual_landed_time", "scheduled_arrival_time", slight, late).alias("delayed_status"),
         F.col("delayed_status").alias("previous_status"),
     )
+
+
+def restate(facts: DataFrame, snapshots: DataFrame, slight=SLIGHT_MINUTES, late=LATE_MINUTES) -> DataFrame:
+    """Every stored fact, repeated rows included, with the landing moved to the log's first one
+    where that is earlier and the delay class recomputed for it. ``previous_landed_time`` holds the
+    replaced landing, and is null for unchanged rows. Landings never move later, so a second run
+    over the same log changes nothing."""
+    firsts = landing_rows(snapshots.select("flight_id", "actual_landed_time")).groupBy("flight_id").agg(F.min("landed_at").alias("_first"))
+    earlier = F.col("_first") < F.col("actual_landed_time")
+    changed = {
+        "actual_landed_time": F.when(earlier, F.col("_first")).otherwise(F.col("actual_landed_time")),
+        "delayed_status": F.when(earlier, delay_class("_first", "scheduled_arrival_time", slight, late)).otherwise(F.col("delayed_status")),
+    }
+    return facts.join(firsts, "flight_id", "left").select(
+        *[changed[c].alias(c) if c in changed else F.col(c) for c in FACT_COLUMNS],
+        F.when(earlier, F.col("actual_landed_time")).alias("previous_landed_time"),
+    )

@@ -5,7 +5,7 @@ results therefore come from map-side-combined aggregates, and ordered scans alon
 track run per (flight, day) through :mod:`aerotrace.operators.sequences`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrace.functions.geo import haversine_km
@@ -184,18 +184,19 @@ def track_segments(snapshots: DataFrame, max_gap_minutes: float = 30.0) -> DataF
     ).select("flight_id", F.col("segment_no").cast("int"), "segment_start", "segment_end", "poll_count")
 
 
+def flight_positions(snapshots: DataFrame) -> DataFrame:
+    """One position per flight and poll instant (lat, lon; the smallest if rows differ), with that of
+    the poll before it (prev_observed_at, prev_lat, prev_lon; null for the first)."""
+    located = snapshots.select(
+        "flight_id", "observed_at", F.col("current_location.latitude").alias("lat"), F.col("current_location.longitude").alias("lon")
+    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    points = distinct_sightings(located, ["lat", "lon"]).withColumn("_day", F.to_date("observed_at"))
+    return sequences.previous_in_order(points, ["flight_id"], "_day", "observed_at", ["lat", "lon"])
+
+
 def track_speed_anomalies(snapshots: DataFrame, max_speed_km_h: float = 1200.0) -> DataFrame:
     """Consecutive positions of a flight implying a ground speed above ``max_speed_km_h``."""
-    located = keyed(snapshots).where(
-        F.col("current_location.latitude").isNotNull() & F.col("current_location.longitude").isNotNull()
-    ).select(
-        "flight_id",
-        "observed_at",
-        F.col("current_location.latitude").alias("lat"),
-        F.col("current_location.longitude").alias("lon"),
-    )
-    points = distinct_sightings(located, ["lat", "lon"]).withColumn("_day", F.to_date("observed_at"))
-    pairs = sequences.previous_in_order(points, ["flight_id"], "_day", "observed_at", ["lat", "lon"])
+    pairs = flight_positions(snapshots)
     hours = micros_between("observed_at", "prev_observed_at") / F.lit(float(MICROS_PER_HOUR))
     dist = haversine_km("prev_lat", "prev_lon", "lat", "lon")
     return (
@@ -211,6 +212,47 @@ def track_speed_anomalies(snapshots: DataFrame, max_speed_km_h: float = 1200.0)
     )
 
 
+def flight_trails(snapshots: DataFrame) -> DataFrame:
+    """The path of every flight: its positions in time order, each with the instant it was first
+    reported, their number and the length of the path. A position equal to the one before it is
+    left out, so a flight that stands still adds one point however long it is reported. Rows from
+    a reset clock (1970-01-01) are skipped.
+
+    Points are compared and sorted by flight and day, and whole days are then put in order, so
+    a flight that never leaves the feed doesn't gather its rows in one sort.
+    """
+    moves = flight_positions(snapshots.where(F.to_date("observed_at") != F.lit("1970-01-01").cast("date"))).where(
+        F.col("prev_observed_at").isNull() | (F.col("lat") != F.col("prev_lat")) | (F.col("lon") != F.col("prev_lon"))
+    )
+    point = F.struct("observed_at", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+    step = F.coalesce(haversine_km("prev_lat", "prev_lon", "lat", "lon"), F.lit(0.0))
+    days = moves.groupBy("flight_id", "_day").agg(F.sum(step).alias("_km"), F.sort_array(F.collect_list(point)).alias("_path"))
+    whole = F.sort_array(F.collect_list(F.struct("_day", "_path")))
+    return (
+        days.groupBy("flight_id")
+        .agg(F.sum("_km").alias("length_km"), F.flatten(F.transform(whole, lambda d: d["_path"])).alias("path"))
+        .select("flight_id", F.size("path").cast("long").alias("points"), "length_km", "path")
+    )
+
+
+def traffic_density(snapshots: DataFrame) -> DataFrame:
+    """Different flights seen in the air per day and one-degree cell, exactly.
+
+    Flights are made distinct per cell before the exchange. Bitmaps of flight ids would take 4 KB
+    for each cell and range of ids, and most cells see few flights of a range.
+    """
+    lat, lon = F.col("current_location.latitude"), F.col("current_location.longitude")
+    in_air = (F.col("flight_status") == F.lit("active")) & (F.col("current_altitude_m") > 0)
+    cell_lat = F.least(F.floor(lat), F.lit(89)).cast("int")
+    cell_lon = F.when(lon == 180.0, F.lit(-180)).otherwise(F.floor(lon)).cast("int")
+    return (
+        keyed(snapshots)
+        .where(in_air & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0))
+        .groupBy(F.to_date("observed_at").alias("observed_date"), cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon"))
+        .agg(F.count_distinct("flight_id").alias("flights"))
+    )
+
+
 def poll_fleet_summary(snapshots: DataFrame) -> DataFrame:
     """Per poll instant: flights, active and landed flights, mean altitude and speed in the air."""
     one = distinct_sightings(snapshots, ["flight_status", "current_altitude_m", "current_speed_km_h"])
@@ -224,6 +266,23 @@ def poll_fleet_summary(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def compact_landed(snapshots: DataFrame) -> DataFrame:
+    """The log without the snapshots that landed flights keep repeating: rows whose landing stamp is
+    later than the flight's first one, unless they are its newest. First landings and latest
+    states stay, and compacting again changes nothing.
+
+    Rows without a landing stamp skip the join with the flights' first and last times.
+    """
+    landed = parse_iso_ntz("actual_landed_time")
+    per_flight = snapshots.where(F.col("flight_id").isNotNull()).groupBy("flight_id").agg(
+        F.min(landed).alias("_first_landing"), F.max("observed_at").alias("_last_seen")
+    )
+    stamped = F.col("flight_id").isNotNull() & landed.isNotNull()
+    repeats = (landed > F.col("_first_landing")) & (F.col("observed_at").isNull() | (F.col("observed_at") < F.col("_last_seen")))
+    kept = snapshots.where(stamped).join(per_flight.where(F.col("_first_landing").isNotNull()), "flight_id").where(~repeats)
+    return snapshots.where(~stamped).unionByName(kept.select(*snapshots.columns))
+
+
 def _bucket_of(ts, width_us: int):
     us = micros_between(ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("long")
@@ -293,17 +352,18 @@ def distinct_routes_per_airline(snapshots: DataFrame, rsd: float = 0.01, exact_b
 def heavy_hitters(snapshots: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Flight ids holding at least ``min_share`` of the rows with a flight_id.
 
-    Counts are combined per task before the shuffle, so a hot id costs one partial count per
-    task; the total is a one-row aggregate attached by a broadcast equi-join on a constant.
+    A frequent-items summary of bounded size, merged over the tasks, holds every id above half
+    that share; only those few candidates are then counted, exactly.
     """
-    rows = snapshots.where(F.col("flight_id").isNotNull())
-    counts = rows.groupBy("flight_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    rows = snapshots.where(F.col("flight_id").isNotNull()).select("flight_id")
+    candidates = rows.freqItems(["flight_id"], min_share / 2).select(F.explode("flight_id_freqItems").alias("_hot"))
+    # at most 2 / min_share candidates, beside the one id that stands for all other rows
+    counts = rows.join(F.broadcast(candidates), F.col("flight_id") == F.col("_hot"), "left").groupBy("_hot").agg(F.count(F.lit(1)).alias("estimated_rows"))
+    total = F.sum("estimated_rows").over(Window.partitionBy())
     return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("estimated_rows") >= F.col("_n") * F.lit(min_share))
-        .select("flight_id", "estimated_rows", (F.col("estimated_rows") / F.col("_n")).alias("share"))
+        counts.withColumn("share", F.col("estimated_rows") / total)
+        .where(F.col("_hot").isNotNull() & (F.col("share") >= F.lit(min_share)))
+        .select(F.col("_hot").alias("flight_id"), "estimated_rows", "share")
     )
 
 

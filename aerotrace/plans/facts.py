@@ -137,6 +137,22 @@ SELECT * EXCLUDE (delayed_status),
 FROM flight_facts"""
 
 
+def facts_restated_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored fact, moved to the log's first landing where that is earlier.
+    :func:`aerotrace.plans.pipelines.restate_facts` replaces a fact table with these rows."""
+    return landings.restate(tables.flight_facts(spark, tables_dir), tables.snapshot_log(spark, tables_dir))
+
+
+FACTS_RESTATED_FROM_LOG_SQL = f"""
+WITH f AS (SELECT flight_id, min({iso_ts('actual_landed_time')}) AS first FROM snapshot_log WHERE flight_id IS NOT NULL GROUP BY 1),
+j AS (SELECT s.*, f.first, coalesce(f.first < s.actual_landed_time, false) AS moved FROM flight_facts s LEFT JOIN f USING (flight_id))
+SELECT * EXCLUDE (first, moved) REPLACE (
+         CASE WHEN moved THEN first ELSE actual_landed_time END AS actual_landed_time,
+         CASE WHEN moved THEN {delay_class('first', 'scheduled_arrival_time')} ELSE delayed_status END AS delayed_status),
+       CASE WHEN moved THEN actual_landed_time END AS previous_landed_time
+FROM j"""
+
+
 def fact_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of fact rows breaking each table rule."""
     return reports.fact_integrity_counts(tables.flight_facts(spark, tables_dir))

@@ -1,5 +1,5 @@
-"""Batch pipelines that write: the daily load and reports, log backfill, normalization and
-dedup rewrites, fact reclassification, feed quarantine and envelope replay.
+"""Batch pipelines that write: feed to reports, the daily load and reports, rewrites of the log and
+of the fact table, quarantines and envelope replay.
 
 Each reads its inputs, derives the rows with the operators of :mod:`aerotrace.operators`,
 and writes with one Spark job per target, so a failure leaves no half-written table and
@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.operators import feed, landings, reports
+from aerotrace.operators import feed, landings, reports, routes, snapshots
 from aerotrace.schemas import FACT_COLUMNS, FACT_SCHEMA, TYPED_SNAPSHOT_COLUMNS
+from aerotrace.sources.catalog import publish_table
 from aerotrace.sources.sinks import write_report_csv
 from aerotrace.sources.storage import cut_lineage
 from aerotrace.sources.topics import publish
@@ -24,15 +25,22 @@ REPORT_FILES = {
 }
 
 
-def load_new_facts(spark: SparkSession, snapshot_log: DataFrame, facts_path: str) -> int:
-    """Append the first landing of every flight not yet in the fact table at ``facts_path``.
+def stored_facts(spark: SparkSession, facts_path: str, older_facts: DataFrame = None) -> DataFrame:
+    """The fact table at ``facts_path`` and, if given, facts kept elsewhere."""
+    facts = spark.read.schema(FACT_SCHEMA).parquet(facts_path)
+    return facts if older_facts is None else facts.unionByName(older_facts.select(*FACT_COLUMNS))
+
+
+def load_new_facts(spark: SparkSession, snapshot_log: DataFrame, facts_path: str, older_facts: DataFrame = None) -> int:
+    """Append the first landing of every flight not yet in the fact table at ``facts_path`` (made if
+    missing) nor in ``older_facts``.
 
     The new rows are materialized before the append (the table being read is the table being
     written); a rerun over the same log finds every flight stored and appends nothing.
     Stored facts are never changed. Returns the number of rows appended.
     """
-    existing = spark.read.schema(FACT_SCHEMA).parquet(facts_path)
-    added = cut_lineage(landings.new_facts(snapshot_log, existing))
+    spark.createDataFrame([], FACT_SCHEMA).write.mode("append").parquet(facts_path)
+    added = cut_lineage(landings.new_facts(snapshot_log, stored_facts(spark, facts_path, older_facts)))
     n = added.count()
     if n:
         added.select(*FACT_COLUMNS).write.mode("append").parquet(facts_path)
@@ -49,29 +57,37 @@ def write_reports(spark: SparkSession, facts: DataFrame, reports_dir: str) -> Da
     return stacked
 
 
-def run_daily_batch(spark: SparkSession, log_path: str, facts_path: str, reports_dir: str) -> DataFrame:
+def run_daily_batch(spark: SparkSession, log_path: str, facts_path: str, reports_dir: str, older_facts: DataFrame = None) -> DataFrame:
     """The daily batch: load newly landed flights, then write the reports over the enlarged
     fact table. An error in the load raises before any report is written; rerunning adds no
     facts and rewrites identical reports."""
     log = spark.read.parquet(log_path)  # times as text, or typed as the ingest writes them
-    load_new_facts(spark, log, facts_path)
-    facts = spark.read.schema(FACT_SCHEMA).parquet(facts_path)
-    return write_reports(spark, facts, reports_dir)
+    load_new_facts(spark, log, facts_path, older_facts)
+    return write_reports(spark, stored_facts(spark, facts_path, older_facts), reports_dir)
 
 
-def backfill_log(spark: SparkSession, records: DataFrame, log_path: str) -> None:
-    """Decode the whole retained topic into the typed snapshot log at ``log_path``.
+def append_records(spark: SparkSession, records: DataFrame, log_path: str) -> None:
+    """Decode feed records into the typed snapshot log at ``log_path``, partitioned by observed_date.
 
-    Written with dynamic partition overwrite by observed_date: each day present in the topic
-    is replaced by its recomputed rows, so a rerun over the same records leaves the same rows.
+    Each log row carries the partition and offset of its record, and records that the log already
+    has are passed over. So a rerun adds nothing, rows stay when the topic has dropped their
+    records, and batch runs and the streaming ingest can share a log.
     """
-    rows = feed.decode_snapshots(feed.distinct_records(records))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("observed_date")
-        .parquet(log_path)
-    )
+    rows = feed.decode_snapshots(records, *feed.RECORD_KEY)
+    rows.limit(0).write.mode("append").partitionBy("observed_date").parquet(log_path)
+    oldest = records.agg(F.min("message_offset")).first()[0]
+    stored = spark.read.schema(rows.schema).parquet(log_path).where(F.col("message_offset") >= F.lit(oldest)).select(*feed.RECORD_KEY)
+    added = feed.distinct_records(records).join(stored.distinct(), feed.RECORD_KEY, "left_anti")
+    feed.decode_snapshots(added, *feed.RECORD_KEY).write.mode("append").partitionBy("observed_date").parquet(log_path)
+
+
+def run_feed_to_reports(spark: SparkSession, records: DataFrame, log_path: str, facts_path: str, reports_dir: str,
+                        older_facts: DataFrame = None) -> DataFrame:
+    """From feed records to reports: append them to the snapshot log, load the log's landed
+    flights as facts, and write the reports. A step that fails stops the later ones, and a rerun
+    takes up what is missing. Facts kept elsewhere can be given as ``older_facts``."""
+    append_records(spark, records, log_path)
+    return run_daily_batch(spark, log_path, facts_path, reports_dir, older_facts)
 
 
 def normalize_log(spark: SparkSession, log: DataFrame, out_path: str) -> None:
@@ -88,10 +104,35 @@ def dedup_log(spark: SparkSession, log: DataFrame, out_path: str) -> None:
     ).parquet(out_path)
 
 
-def reclassify_facts(spark: SparkSession, facts: DataFrame, out_path: str, slight=15, late=30) -> None:
-    """Write every fact with its delay class recomputed (old label in previous_status) as a new
-    version of the table at ``out_path``, in one write job."""
-    landings.reclassify(facts, slight, late).write.mode("overwrite").parquet(out_path)
+def reclassify_facts(spark: SparkSession, table: str, root: str, slight=15, late=30) -> DataFrame:
+    """Replace the catalog table ``table`` with its facts reclassified, in one commit; its files go
+    under ``root``. Returns the facts with their old label in ``previous_status``."""
+    rows = cut_lineage(landings.reclassify(spark.table(table), slight, late))
+    publish_table(spark, table, rows.select(*FACT_COLUMNS), root)
+    return rows
+
+
+def restate_facts(spark: SparkSession, table: str, snapshot_log: DataFrame, root: str) -> DataFrame:
+    """Replace the catalog table ``table`` with its facts restated from the log, in one commit.
+    Returns the facts with the landings that were replaced in ``previous_landed_time``."""
+    rows = cut_lineage(landings.restate(spark.table(table), snapshot_log))
+    publish_table(spark, table, rows.select(*FACT_COLUMNS), root)
+    return rows
+
+
+def compact_log(spark: SparkSession, table: str, root: str) -> None:
+    """Replace the catalog table ``table``, a snapshot log partitioned by observed_date, with its
+    compacted rows, in one commit."""
+    rows = snapshots.compact_landed(spark.table(table)).withColumn("observed_date", F.to_date("observed_at"))
+    publish_table(spark, table, rows, root, partition_by="observed_date")
+
+
+def quarantine_schedule(spark: SparkSession, schedule: DataFrame, airports: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write every scheduled flight that can't be planned, with each rule it breaks, as the quarantine
+    table at ``quarantine_path`` (replaced); return the other flights, which go on to planning."""
+    issues = cut_lineage(routes.schedule_issues(schedule, airports))
+    schedule.join(issues, "flight_id").write.mode("overwrite").parquet(quarantine_path)
+    return schedule.join(issues, "flight_id", "left_anti")
 
 
 def quarantine_feed(spark: SparkSession, records: DataFrame, quarantine_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotrace.functions.geo import haversine_km
-from aerotrace.operators import routes, snapshots as snap, tracking
+from aerotrace.operators import rotations, routes, snapshots as snap, tracking
 from aerotrace.plans.sqltext import bearing, haversine
 from aerotrace.sources import tables
 from aerotrace.sources.storage import cut_lineage
@@ -336,3 +336,67 @@ e AS (
 SELECT flight_id, observed_at, {haversine('loc.latitude', 'loc.longitude', 'elat', 'elon')} AS deviation_km,
        st = CASE WHEN p >= 1 THEN 'landed' ELSE 'active' END AS status_matches
 FROM e"""
+
+
+def flight_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed itself, from the schedule: the full record of each planned flight at each poll near
+    its time in the air. :func:`aerotrace.plans.pipelines.replay_envelopes` publishes such rows."""
+    observed = tracking.observe_flights(plannable(spark, tables_dir), tables.poll_times(spark, tables_dir), 1.0)
+    return tracking.flight_snapshots(observed)
+
+
+def _iso_text(ts: str) -> str:
+    return f"strftime({ts}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us({ts}) % 1000000 = 0 THEN '' ELSE strftime({ts}, '.%f') END"
+
+
+FLIGHT_SNAPSHOTS_SQL = f"""
+WITH estimates AS ({FLIGHT_POSITION_ESTIMATES_SQL}), plans AS ({ROUTE_PLANS_SQL})
+SELECT e.flight_id, p.airline, e.flight_status, departure_city, departure_airport, arrival_city, arrival_airport,
+       {_iso_text('p.scheduled_departure_time')} AS scheduled_departure_time,
+       {_iso_text('actual_departure_time')} AS actual_departure_time,
+       strftime(actual_departure_time, '%a, %d %b %Y %H:%M:%S GMT') AS start_time,
+       {_iso_text('scheduled_arrival_time')} AS scheduled_arrival_time,
+       {_iso_text('e.landed_at')} AS actual_landed_time,
+       lat, lon, dest_lat, dest_lon, s.speed, direction, 0.0 AS distance_travelled, e.distance_flown_km AS distance_travelled_km,
+       struct_pack(latitude := e.latitude, longitude := e.longitude) AS current_location,
+       e.current_speed_km_h, e.current_altitude_m, e.observed_at
+FROM estimates e JOIN plans p ON e.flight_id = p.flight_id JOIN flight_schedule s ON e.flight_id = s.flight_id"""
+
+
+def _rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rotations.with_aircraft(plannable(spark, tables_dir), tables.flight_aircraft(spark, tables_dir))
+
+
+def hub_turnaround_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport, how long aircraft stand between landing and their next departure."""
+    return rotations.turnaround_times(_rotations(spark, tables_dir))
+
+
+HUB_TURNAROUND_TIMES_SQL = f"""
+WITH {PLANNABLE_CTE},
+f AS (SELECT p.*, a.aircraft_id FROM planned p JOIN flight_aircraft a USING (flight_id) WHERE a.aircraft_id IS NOT NULL),
+n AS (
+  SELECT f.flight_id, f.destination_id, f.landing, arg_min(g, struct_pack(t := g.start, id := g.flight_id)) AS next
+  FROM f JOIN f g ON f.aircraft_id = g.aircraft_id AND g.flight_id <> f.flight_id AND g.start >= f.landing GROUP BY 1, 2, 3
+),
+t AS (SELECT destination_id AS airport_id, (epoch_us(next.start) - epoch_us(landing)) / 60000000.0 AS m FROM n
+      WHERE next.origin_id = destination_id)
+SELECT airport_id, count(*) AS turnarounds, avg(m) AS mean_minutes, median(m) AS median_minutes, min(m) AS min_minutes
+FROM t GROUP BY 1"""
+
+
+def aircraft_rotation_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft planned to leave before they have landed, or from an airport where they are not."""
+    return rotations.rotation_conflicts(_rotations(spark, tables_dir))
+
+
+AIRCRAFT_ROTATION_CONFLICTS_SQL = f"""
+WITH {PLANNABLE_CTE},
+n AS (
+  SELECT p.*, a.aircraft_id, lead(p.flight_id) OVER w AS next_flight_id, lead(p.start) OVER w AS next_start,
+         lead(p.origin_id) OVER w AS next_origin, (epoch_us(lead(p.start) OVER w) - epoch_us(p.landing)) / 60000000.0 AS gap_minutes
+  FROM planned p JOIN flight_aircraft a USING (flight_id) WHERE a.aircraft_id IS NOT NULL
+  WINDOW w AS (PARTITION BY a.aircraft_id ORDER BY p.start, p.flight_id)
+)
+SELECT flight_id, 'overlap' AS issue, next_flight_id, aircraft_id, gap_minutes FROM n WHERE next_start < landing
+UNION ALL SELECT flight_id, 'wrong_airport', next_flight_id, aircraft_id, gap_minutes FROM n WHERE next_origin <> destination_id"""

@@ -208,3 +208,51 @@ r AS (SELECT ok.flight_id, count(s.observed_at) AS reported_polls FROM ok
 c AS (SELECT ok.flight_id, departed_at, landed_at, expected_polls, reported_polls
       FROM ok JOIN e USING (flight_id) JOIN r USING (flight_id))
 SELECT *, CAST(reported_polls AS DOUBLE) / NULLIF(expected_polls, 0) AS coverage FROM c"""
+
+
+def snapshot_log_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without the snapshots that landed flights keep repeating.
+    :func:`aerotrace.plans.pipelines.compact_log` replaces a log table with these rows."""
+    return snap.compact_landed(tables.snapshot_log(spark, tables_dir))
+
+
+SNAPSHOT_LOG_COMPACT_SQL = f"""
+WITH l AS (SELECT *, {iso_ts('actual_landed_time')} AS landed FROM snapshot_log),
+w AS (SELECT *, min(landed) OVER f AS first_landed, max(observed_at) OVER f AS last_seen FROM l WINDOW f AS (PARTITION BY flight_id))
+SELECT * EXCLUDE (landed, first_landed, last_seen) FROM w
+WHERE NOT coalesce(flight_id IS NOT NULL AND landed > first_landed AND (observed_at IS NULL OR observed_at < last_seen), false)"""
+
+
+def flight_trails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The path each flight has flown so far, to draw its trail on the map."""
+    return snap.flight_trails(tables.snapshot_log(spark, tables_dir))
+
+
+FLIGHT_TRAILS_SQL = f"""
+WITH m AS (
+  SELECT flight_id, observed_at, min(struct_pack(lat := current_location.latitude, lon := current_location.longitude)) AS pos
+  FROM snapshot_log
+  WHERE flight_id IS NOT NULL AND CAST(observed_at AS DATE) <> DATE '1970-01-01'
+    AND current_location.latitude IS NOT NULL AND current_location.longitude IS NOT NULL
+  GROUP BY 1, 2
+),
+p AS (SELECT *, lag(pos) OVER (PARTITION BY flight_id ORDER BY observed_at) AS before FROM m)
+SELECT flight_id, count(*) AS points, sum(coalesce({haversine('before.lat', 'before.lon', 'pos.lat', 'pos.lon')}, 0.0)) AS length_km,
+       list(struct_pack(observed_at := observed_at, latitude := pos.lat, longitude := pos.lon) ORDER BY observed_at) AS path
+FROM p WHERE before IS NULL OR before <> pos GROUP BY 1"""
+
+
+def traffic_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily heat map: different flights seen in the air over each one-degree cell."""
+    return snap.traffic_density(tables.snapshot_log(spark, tables_dir))
+
+
+TRAFFIC_DENSITY_GRID_SQL = """
+SELECT CAST(observed_at AS DATE) AS observed_date,
+       CAST(least(floor(current_location.latitude), 89) AS INTEGER) AS cell_lat,
+       CAST(CASE WHEN current_location.longitude = 180 THEN -180 ELSE floor(current_location.longitude) END AS INTEGER) AS cell_lon,
+       count(DISTINCT flight_id) AS flights
+FROM snapshot_log
+WHERE flight_id IS NOT NULL AND observed_at IS NOT NULL AND flight_status = 'active' AND current_altitude_m > 0
+  AND current_location.latitude BETWEEN -90 AND 90 AND current_location.longitude BETWEEN -180 AND 180
+GROUP BY 1, 2, 3"""

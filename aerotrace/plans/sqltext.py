@@ -53,8 +53,10 @@ landing_rows AS (
 ),
 first_landing AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY landed_at, observed_at NULLS LAST,
-                                                {iso_ts('scheduled_arrival_time')} IS NULL) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY flight_id
+      ORDER BY landed_at, observed_at, {iso_ts('scheduled_arrival_time')}, airline, flight_status, departure_city, departure_airport,
+               arrival_city, arrival_airport, {iso_ts('scheduled_departure_time')}, {iso_ts('actual_departure_time')}) AS rn
     FROM landing_rows WHERE landed_at IS NOT NULL
   ) WHERE rn = 1
 )"""

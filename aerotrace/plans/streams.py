@@ -26,7 +26,7 @@ from aerotrace.sources import tables
 from aerotrace.sources.storage import cut_lineage, fresh_work_dir
 from aerotrace.streaming import facts as stream_facts
 from aerotrace.streaming import feed as stream_feed
-from aerotrace.streaming import live, windows
+from aerotrace.streaming import alerts, live, windows
 from aerotrace.streaming.changelog import DeltaLog, KeyedChangelog
 from aerotrace.streaming.sources import table_stream
 
@@ -150,6 +150,20 @@ def stream_late_message_quarantine(spark: SparkSession, tables_dir: str) -> Data
     return late.current()
 
 
+ALERT_SCHEMA = StructType([
+    StructField("flight_id", LongType()), StructField("first_overdue_at", TimestampNTZType()),
+    StructField("scheduled_arrival_time", TimestampNTZType()), StructField("overdue_minutes", DoubleType()),
+])
+
+
+def stream_overdue_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per flight still reported active 30 minutes after its scheduled arrival."""
+    work = fresh_work_dir(spark, "stream_overdue_flights")
+    raised = KeyedChangelog(spark, f"{work}/alerts", "flight_id", ALERT_SCHEMA)
+    _drain(alerts.start_overdue_alerts(_log(spark, tables_dir), raised, f"{work}/checkpoint", trigger="availableNow"))
+    return raised.current()
+
+
 # Reference SQL: the final state each stream must reach once the whole table has streamed.
 
 FEED_RELAY_STREAM_SQL = f"WITH {GOOD_RECORDS_CTE} SELECT value FROM good"
@@ -187,3 +201,12 @@ o AS (SELECT *, max(observed_at) OVER (ORDER BY received_at, topic_partition, me
 SELECT topic_partition, message_offset, observed_at, received_at,
        (epoch_us(newest) - epoch_us(observed_at)) / 60000000.0 AS lateness_minutes
 FROM o WHERE epoch_us(newest) - epoch_us(observed_at) > 3600000000"""
+
+
+STREAM_OVERDUE_FLIGHTS_SQL = f"""
+WITH o AS (SELECT flight_id, observed_at, {iso_ts('scheduled_arrival_time')} AS due FROM snapshot_log
+           WHERE flight_id IS NOT NULL AND flight_status = 'active'),
+a AS (SELECT flight_id, min(struct_pack(seen := observed_at, due := due)) AS first FROM o
+      WHERE epoch_us(observed_at) - epoch_us(due) >= 1800000000 GROUP BY 1)
+SELECT flight_id, first.seen AS first_overdue_at, first.due AS scheduled_arrival_time,
+       (epoch_us(first.seen) - epoch_us(first.due)) / 60000000.0 AS overdue_minutes FROM a"""

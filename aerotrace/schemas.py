@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
     ArrayType,
     DateType,
 )
@@ -65,10 +66,16 @@ TEXT_FIELDS = [n for n, t in FLIGHT_FIELDS if isinstance(t, StringType)]
 
 FLIGHT_ELEMENT_TYPE = StructType([StructField(n, t) for n, t in FLIGHT_FIELDS])
 
+# How envelopes are parsed. Names and places are read as variants, which still tell text from
+# numbers; of times only text in their format counts, whatever it was read from.
+PLAIN_TEXT_FIELDS = [n for n in TEXT_FIELDS if n not in TIME_FIELDS]
 ENVELOPE_SCHEMA = StructType(
     [
         StructField("observed_at", StringType()),
-        StructField("flights", ArrayType(FLIGHT_ELEMENT_TYPE)),
+        StructField(
+            "flights",
+            ArrayType(StructType([StructField(n, VariantType() if n in PLAIN_TEXT_FIELDS else t) for n, t in FLIGHT_FIELDS])),
+        ),
     ]
 )
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "airports",
     "flight_schedule",
+    "flight_aircraft",
     "poll_times",
     "feed_messages",
     "snapshot_log",
@@ -33,6 +34,10 @@ def flight_schedule(spark, tables_dir):
     return read_table(spark, tables_dir, "flight_schedule")
 
 
+def flight_aircraft(spark, tables_dir):
+    return read_table(spark, tables_dir, "flight_aircraft")
+
+
 def poll_times(spark, tables_dir):
     return read_table(spark, tables_dir, "poll_times")
 

@@ -4,33 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotrace.operators.landings import FIRST_LANDING_FACT_PAYLOAD, fact_rows, landing_rows
-from aerotrace.functions.times import parse_iso_ntz
+from aerotrace.operators.landings import FIRST_LANDING_FACT_PAYLOAD, fact_rows, first_landing
 from aerotrace.operators.tracking import hour_start
 from aerotrace.schemas import FACT_COLUMNS
 from aerotrace.streaming.changelog import DeltaLog, KeyedChangelog
 from aerotrace.streaming.feed import _start
 
 
-def first_landing_updates(snapshots: DataFrame, payload_cols=FIRST_LANDING_FACT_PAYLOAD) -> DataFrame:
-    """Streaming aggregate: per flight the row with the earliest parsed landing seen so far
-    (ties by earliest observed_at, then a parseable scheduled arrival), whatever the arrival
-    order. In update mode each micro-batch emits the flights it touched with their current
-    first landing."""
-    rows = landing_rows(snapshots).withColumn("_no_sched", parse_iso_ntz("scheduled_arrival_time").isNull())
-    ordering = [
-        F.col("landed_at").alias("_o0"),
-        F.col("observed_at").isNull().alias("_n1"),
-        F.col("observed_at").alias("_o1"),
-        F.col("_no_sched").alias("_o2"),
-    ]
-    payload = F.struct(*[F.col(c) for c in payload_cols if c != "landed_at"]).alias("_r")
-    best = F.min(F.struct(*ordering, payload)).alias("_b")
-    return rows.groupBy("flight_id").agg(best).select(
-        "flight_id", F.col("_b._o0").alias("landed_at"), "_b._r.*"
-    )
-
-
 def _upsert_with_deltas(target: KeyedChangelog, deltas, key: str, exclude: DataFrame = None):
     """foreachBatch body: write the batch's new values and, for each (DeltaLog, columns
     function) in ``deltas``, the -1/+1 changes between previous and new values. Keys found in
@@ -55,7 +35,7 @@ def start_fact_load(snapshots: DataFrame, existing_ids: DataFrame, facts: KeyedC
     arrives late, and keep ``class_counts`` (airline, delayed_status) in step."""
     facts.create()
     class_counts.create()
-    updates = fact_rows(first_landing_updates(snapshots)).select(*FACT_COLUMNS)
+    updates = fact_rows(first_landing(snapshots, FIRST_LANDING_FACT_PAYLOAD)).select(*FACT_COLUMNS)
     run = _upsert_with_deltas(
         facts, [(class_counts, lambda df: df.select("airline", "delayed_status"))], "flight_id",
         exclude=existing_ids.select("flight_id"),
@@ -70,7 +50,7 @@ def start_landings_per_hour(snapshots: DataFrame, firsts: KeyedChangelog, counts
     its earliest landing seen so far, and moves when an earlier landing arrives late."""
     firsts.create()
     counts.create()
-    updates = first_landing_updates(snapshots, ["arrival_airport", "observed_at", "scheduled_arrival_time"]).select(
+    updates = first_landing(snapshots, ["arrival_airport", "observed_at", "scheduled_arrival_time"]).select(
         "flight_id", "arrival_airport", hour_start("landed_at").alias("hour_start")
     )
     run = _upsert_with_deltas(firsts, [(counts, lambda df: df.select("arrival_airport", "hour_start"))], "flight_id")

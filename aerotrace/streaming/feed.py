@@ -63,9 +63,9 @@ def start_relay(records: DataFrame, checkpoint: str, path: str = None, kafka_opt
 
 
 def ingest_rows(records: DataFrame, dedup_within: str = None) -> DataFrame:
-    """Decoded snapshot rows of distinct relayable records, with a per-batch row count exposed
-    as the observed metric ``ingest_batch.rows`` (computed while the rows are written)."""
-    rows = feed.decode_snapshots(distinct_stream_records(records, dedup_within))
+    """Decoded snapshot rows of distinct relayable records, with their partition and offset, and with
+    a per-batch row count exposed as the observed metric ``ingest_batch.rows`` (computed while the rows are written)."""
+    rows = feed.decode_snapshots(distinct_stream_records(records, dedup_within), *feed.RECORD_KEY)
     return rows.observe(INGEST_METRICS, F.count(F.lit(1)).alias("rows"))
 
 

@@ -41,7 +41,8 @@ def start_late_message_quarantine(records: DataFrame, late: KeyedChangelog, on_t
     """Divert records more than ``max_lag_minutes`` behind the newest poll already received to
     ``late``; the others go on to ``on_time`` (both keyed by record).
 
-    Within a micro-batch records are taken in (received_at, partition, offset) order; the
+    Copies of a record are dropped before the batches, with state kept across them, so a copy that
+    comes later changes neither table. Within a micro-batch records are taken in (received_at, partition, offset) order; the
     newest poll instant of earlier batches is carried in ``newest`` (one row, key 0) and
     enters the batch as a record ordered before all others, so the test spans batches.
     """
@@ -50,7 +51,6 @@ def start_late_message_quarantine(records: DataFrame, late: KeyedChangelog, on_t
 
     def run(batch: DataFrame, batch_id: int) -> None:
         carried = newest.current(before_batch=batch_id).select(F.col("newest").alias("_carried"))
-        recs = feed.distinct_records(batch)
         seed = carried.where(F.col("_carried").isNotNull()).select(
             F.lit(-1).cast("int").alias("topic_partition"),
             F.lit(-1).cast("long").alias("message_offset"),
@@ -59,13 +59,13 @@ def start_late_message_quarantine(records: DataFrame, late: KeyedChangelog, on_t
                 F.struct(F.col("_carried").alias("observed_at")), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
             ).cast("binary").alias("value"),
         )
-        flagged = feed.late_records(seed.unionByName(recs), max_lag_minutes).where(F.col("message_offset") >= 0)
+        flagged = feed.late_records(seed.unionByName(batch), max_lag_minutes).where(F.col("message_offset") >= 0)
         late.write_batch(flagged, batch_id)
-        on_time.write_batch(recs.join(flagged.select(*feed.RECORD_KEY), feed.RECORD_KEY, "left_anti"), batch_id)
-        seen = feed.message_latency(recs).select(F.col("observed_at").alias("m")).unionByName(
+        on_time.write_batch(batch.join(flagged.select(*feed.RECORD_KEY), feed.RECORD_KEY, "left_anti"), batch_id)
+        seen = feed.message_latency(batch).select(F.col("observed_at").alias("m")).unionByName(
             carried.select(F.col("_carried").alias("m"))
         )
         newest.write_batch(seen.agg(F.max("m").alias("newest")).withColumn("key", F.lit(0)), batch_id)
 
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    writer = feed.distinct_records(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     return _start(writer, trigger)

@@ -42,7 +42,7 @@ def duck():
 
 
 def register_views(con, folder: str, names=None):
-    names = names or ["airports", "flight_schedule", "poll_times", "feed_messages", "snapshot_log", "flight_facts"]
+    names = names or ["airports", "flight_schedule", "flight_aircraft", "poll_times", "feed_messages", "snapshot_log", "flight_facts"]
     for n in names:
         con.execute(f"CREATE OR REPLACE VIEW {n} AS SELECT * FROM read_parquet('{folder}/{n}.parquet')")
     return con

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from aerotrace.functions.times import http_date_text, iso_text, ntz_literal
 from aerotrace.plans import facts, feed, models, routes, snapshots
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
@@ -20,6 +21,8 @@ JOBS = [
     snapshots.flight_track_gaps,
     routes.route_plans,
     routes.flight_position_estimates,
+    routes.flight_snapshots,
+    snapshots.flight_trails,
     routes.hub_traffic_hourly,
     routes.peak_concurrent_flights_per_airline,
     models.landing_time_model,
@@ -40,3 +43,15 @@ def test_same_result_in_another_session_zone(spark, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert_same_rows(other, base)
+
+
+def test_times_without_a_zone_are_written_as_they_are(spark):
+    """Wall times that a zone with summer time doesn't have."""
+    original = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = ntz_literal("2025-03-09 02:30:00.000050")
+        row = spark.range(1).select(iso_text(gap), http_date_text(gap), iso_text(ntz_literal("2025-03-09 02:30:00"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert tuple(row) == ("2025-03-09T02:30:00.000050", "Sun, 09 Mar 2025 02:30:00 GMT", "2025-03-09T02:30:00")
