@@ -17,6 +17,7 @@ CASES = [
     (facts.daily_fact_load, facts.DAILY_FACT_LOAD_SQL, False),
     (facts.daily_load_then_report, facts.DAILY_LOAD_THEN_REPORT_SQL, False),
     (facts.facts_reclassified, facts.FACTS_RECLASSIFIED_SQL, False),
+    (facts.facts_restated_from_log, facts.FACTS_RESTATED_FROM_LOG_SQL, False),
     (facts.fact_integrity_check, facts.FACT_INTEGRITY_CHECK_SQL, False),
     (facts.airline_punctuality_daily, facts.AIRLINE_PUNCTUALITY_DAILY_SQL, False),
     (facts.airline_rolling_on_time_7d, facts.AIRLINE_ROLLING_ON_TIME_7D_SQL, False),
@@ -32,12 +33,9 @@ CASES = [
 
 FOLDERS = ["sf0.01", "odd"]
 
-# On the odd tables some first-landing ties are between rows that differ in nulled text
-# columns; either row is a right answer there, so only the columns fixed by the tie rule count.
+# On the odd tables some first-landing ties are between rows that differ in columns that the tie
+# rule of these jobs doesn't name; either row is a right answer there.
 ODD_TIE_COLUMNS = {
-    "flight_arrival_delays": ["flight_id", "actual_landed_time"],
-    "daily_fact_load": ["flight_id", "actual_landed_time"],
-    "daily_load_then_report": None,
     "fact_log_reconciliation": ["flight_id", "log_landed_time"],
 }
 
@@ -53,6 +51,4 @@ def test_job_matches_sql(spark, duck, folder, job, sql, ordered):
     cols = df.columns
     if folder == "odd" and job.__name__ in ODD_TIE_COLUMNS:
         cols = ODD_TIE_COLUMNS[job.__name__]
-        if cols is None:
-            pytest.skip("result depends on which of two tied rows is taken")
     assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols), ordered=ordered)

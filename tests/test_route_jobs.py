@@ -24,6 +24,9 @@ CASES = [
     (jobs.peak_concurrent_flights_per_airline, jobs.PEAK_CONCURRENT_FLIGHTS_PER_AIRLINE_SQL),
     (jobs.close_approach_pairs, jobs.CLOSE_APPROACH_PAIRS_SQL),
     (jobs.log_plan_reconciliation, jobs.LOG_PLAN_RECONCILIATION_SQL),
+    (jobs.flight_snapshots, jobs.FLIGHT_SNAPSHOTS_SQL),
+    (jobs.hub_turnaround_times, jobs.HUB_TURNAROUND_TIMES_SQL),
+    (jobs.aircraft_rotation_conflicts, jobs.AIRCRAFT_ROTATION_CONFLICTS_SQL),
 ]
 
 

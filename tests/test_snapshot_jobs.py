@@ -19,6 +19,9 @@ CASES = [
     (jobs.poll_fleet_summary, jobs.POLL_FLEET_SUMMARY_SQL, ["observed_at", "flights"]),
     (jobs.position_at_instants_from_log, jobs.POSITION_AT_INSTANTS_FROM_LOG_SQL, ["poll_id", "flight_id", "observed_at"]),
     (jobs.feed_poll_coverage, jobs.FEED_POLL_COVERAGE_SQL, None),
+    (jobs.snapshot_log_compact, jobs.SNAPSHOT_LOG_COMPACT_SQL, None),
+    (jobs.flight_trails, jobs.FLIGHT_TRAILS_SQL, None),
+    (jobs.traffic_density_grid, jobs.TRAFFIC_DENSITY_GRID_SQL, None),
 ]
 
 

@@ -1,6 +1,8 @@
 """Streaming jobs: final results equal their reference SQL, also across a restart."""
 
+import datetime
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,7 +14,7 @@ from aerotrace.plans import streams
 from aerotrace.schemas import FACT_SCHEMA, FEED_RECORD_SCHEMA, SNAPSHOT_LOG_SCHEMA
 from aerotrace.streaming import facts as stream_facts
 from aerotrace.streaming import feed as stream_feed
-from aerotrace.streaming import live
+from aerotrace.streaming import alerts, live
 from aerotrace.streaming.changelog import DeltaLog, KeyedChangelog
 from aerotrace.streaming.sources import folder_stream, table_stream
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -22,11 +24,12 @@ from tests.conftest import data_root, register_views, tables_dir
 CASES = [
     (streams.feed_relay_stream, streams.FEED_RELAY_STREAM_SQL, None),
     (streams.live_latest_state_stream, streams.LIVE_LATEST_STATE_STREAM_SQL, ["flight_id", "observed_at"]),
-    (streams.stream_fact_load, streams.STREAM_FACT_LOAD_SQL, ["flight_id", "actual_landed_time"]),
-    (streams.stream_delay_class_counts, streams.STREAM_DELAY_CLASS_COUNTS_SQL, "skip"),
+    (streams.stream_fact_load, streams.STREAM_FACT_LOAD_SQL, None),
+    (streams.stream_delay_class_counts, streams.STREAM_DELAY_CLASS_COUNTS_SQL, None),
     (streams.stream_landings_per_hour, streams.STREAM_LANDINGS_PER_HOUR_SQL, "skip"),
     (streams.stream_active_flights_window, streams.STREAM_ACTIVE_FLIGHTS_WINDOW_SQL, None),
     (streams.stream_late_message_quarantine, streams.STREAM_LATE_MESSAGE_QUARANTINE_SQL, None),
+    (streams.stream_overdue_flights, streams.STREAM_OVERDUE_FLIGHTS_SQL, None),
 ]
 
 
@@ -78,7 +81,7 @@ def test_ingest_survives_restart(spark):
                                  trigger="availableNow")
     q.awaitTermination()
     assert q.lastProgress is not None
-    streamed = spark.read.parquet(f"{work}/log").drop("observed_date")
+    streamed = spark.read.parquet(f"{work}/log").drop("observed_date", "topic_partition", "message_offset")
     batch = feed_jobs.feed_batch_ingest(spark, os.path.join(data_root(), "sf0.01")).drop("observed_date")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
@@ -119,7 +122,7 @@ def test_bounded_dedup_ingest_matches_batch(spark):
     records = spark.readStream.schema(FEED_RECORD_SCHEMA).option("pathGlobFilter", "feed_messages.parquet").parquet(path)
     q = stream_feed.start_ingest(records, f"{work}/log", f"{work}/ck", trigger="availableNow", dedup_within="30 days")
     q.awaitTermination()
-    streamed = spark.read.parquet(f"{work}/log").drop("observed_date")
+    streamed = spark.read.parquet(f"{work}/log").drop("observed_date", "topic_partition", "message_offset")
     batch = feed_jobs.feed_batch_ingest(spark, path).drop("observed_date")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
@@ -145,6 +148,9 @@ def test_late_quarantine_carries_newest_poll_across_batches(spark, duck):
     for i in (1, 2, 3):
         part = next(f for f in os.listdir(f"{work}/parts/{i}") if f.endswith(".parquet"))
         os.link(f"{work}/parts/{i}/{part}", f"{inbox}/{i}-{part}")
+    # every record of the first third is delivered once more at the end
+    part = next(f for f in os.listdir(f"{work}/parts/1") if f.endswith(".parquet"))
+    shutil.copy(f"{work}/parts/1/{part}", f"{inbox}/4-{part}")
     late = KeyedChangelog(spark, f"{work}/late", ["topic_partition", "message_offset"], LATE_SCHEMA)
     on_time = KeyedChangelog(spark, f"{work}/on_time", ["topic_partition", "message_offset"], FEED_RECORD_SCHEMA)
     newest = KeyedChangelog(spark, f"{work}/newest", "key", StructType([
@@ -152,8 +158,10 @@ def test_late_quarantine_carries_newest_poll_across_batches(spark, duck):
     q = windows.start_late_message_quarantine(folder_stream(spark, inbox, FEED_RECORD_SCHEMA, 1), late, on_time, newest,
                                               f"{work}/ck", 60.0, trigger="availableNow")
     q.awaitTermination()
-    assert len(q.recentProgress) >= 3
+    assert len(q.recentProgress) >= 4
     got = late.current()
+    assert late.history().count() == got.count()
+    assert on_time.history().count() + got.count() == records.select("topic_partition", "message_offset").distinct().count()
     cols = ["topic_partition", "message_offset", "observed_at", "received_at", "lateness_minutes"]
     assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck, streams.STREAM_LATE_MESSAGE_QUARANTINE_SQL, cols))
 
@@ -193,3 +201,40 @@ def test_a_table_stored_as_a_folder_streams_the_same_rows(spark, tmp_path):
         query.awaitTermination()
         counts.append(spark.table(f"folder_rows_{k}").count())
     assert counts == [one.count()] * 2 and counts[0] > 0
+
+
+def test_ingest_counts_the_rows_of_every_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = f"{work}/inbox"
+    _stage(_split(spark, f"{tables_dir('sf0.001')}/feed_messages.parquet", 2, f"{work}/parts"), inbox)
+    q = stream_feed.start_ingest(folder_stream(spark, inbox, FEED_RECORD_SCHEMA, 1), f"{work}/log", f"{work}/ck", trigger="availableNow")
+    q.awaitTermination()
+    counted = [p.observedMetrics[stream_feed.INGEST_METRICS]["rows"] for p in q.recentProgress if p.observedMetrics]
+    assert len(counted) >= 2 and sum(counted) == spark.read.parquet(f"{work}/log").count()
+
+
+def test_overdue_flights_alert_once_and_again_when_revised(spark):
+    """Snapshots made up for the test arrive in four batches, with a restart after the second."""
+    due = "2025-03-01T10:00:00"
+    at = lambda minutes: datetime.datetime(2025, 3, 1, 10) + datetime.timedelta(minutes=minutes)
+    batches = [
+        [(1, "active", due, at(40)), (2, "active", due, at(29)), (3, "landed", due, at(90)), (None, "active", due, at(90))],
+        [(1, "active", due, at(50)), (1, "active", due, at(40)), (2, "active", "junk", at(90))],
+        [(1, "active", due, at(35)), (2, "active", due + "Z", at(30)), (1, "landed", due, at(60))],
+        [(1, "active", due, at(35)), (1, "active", "2025-03-01 09:00:00", at(35))],
+    ]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    columns = ["flight_id", "flight_status", "scheduled_arrival_time", "observed_at"]
+    raised = KeyedChangelog(spark, f"{work}/alerts", "flight_id", streams.ALERT_SCHEMA)
+    for i, rows in enumerate(batches):
+        made = spark.createDataFrame(rows, "flight_id long, flight_status string, scheduled_arrival_time string, observed_at timestamp_ntz")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SNAPSHOT_LOG_SCHEMA.fields if f.name not in columns]
+        made.select(*columns, *missing).select(*SNAPSHOT_LOG_SCHEMA.names).coalesce(1).write.parquet(f"{work}/parts/{i}")
+        part = next(f for f in os.listdir(f"{work}/parts/{i}") if f.endswith(".parquet"))
+        os.makedirs(f"{work}/inbox", exist_ok=True)
+        os.link(f"{work}/parts/{i}/{part}", f"{work}/inbox/{i}-{part}")
+        if i % 2:
+            source = folder_stream(spark, f"{work}/inbox", SNAPSHOT_LOG_SCHEMA, 1)
+            alerts.start_overdue_alerts(source, raised, f"{work}/ck", trigger="availableNow").awaitTermination()
+    sent = [(r.flight_id, r.first_overdue_at, r.overdue_minutes) for r in raised.history().orderBy("batch_id", "flight_id").collect()]
+    assert sent == [(1, at(40), 40.0), (1, at(35), 35.0), (2, at(30), 30.0), (1, at(35), 95.0)]
