@@ -8,6 +8,7 @@ Spark commits the blocks, so files of failed tasks never count.
 """
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import partial
@@ -19,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerotrace.llm.words import split_texts, text_slices
+from aerotrace.llm.word_ids import WordIds
+from aerotrace.llm.words import text_slices
 from aerotrace.sources.storage import fresh_work_dir
 
-BLOCK_SCHEMA = "part int, block int, first_id long, n_documents long, n_ids long, id_bytes int, doc_ids binary, bounds binary, ids binary"
+BLOCK_SCHEMA = "part int, block int, start long, first_id long, n_documents long, n_ids long, id_bytes int, doc_ids binary, bounds binary, ids binary"
 _HEAD = struct.Struct("<QQB")
 _EVERY = 256
-#: Different words that a task remembers before it starts afresh, which bounds its memory.
-MOST_WORDS = 500_000
 
 
 class EliasFano:
@@ -77,34 +77,69 @@ class EliasFano:
         return (places - np.arange(self.n) << self.width) + self._lows(0, self.n)
 
 
+#: Letters, digits and punctuation that ends a word. Apostrophes and the signs of special tokens are
+#: no such ends, as the letters beside them may belong to them.
+_LETTER, _DIGIT, _MARK = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+_KINDS[list(b"0123456789")] = _DIGIT
+_KINDS[[c for c in range(0x21, 0x7F) if not _KINDS[c] and c not in b"'<|>"]] = _MARK
+_BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
+
+
+def _cut(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each text's first piece, and the number of pieces at the end; and the pieces: words cut at
+    digits and between letters and marks, so that fewer are different."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.empty(0, np.uint8)
+    ends = ends - ends[0]
+    kinds, word = _KINDS[raw], ~_BLANKS[raw]
+    first = word.copy()
+    before, now = kinds[:-1], kinds[1:]
+    first[1:] &= ~word[:-1] | (before == _DIGIT) | (now == _DIGIT) | ((before != now) & (before > 0) & (now > 0))
+    heads = ends[:-1][ends[:-1] < ends[1:]]
+    first[heads] = word[heads]
+    starts = np.flatnonzero(first)
+    kept = np.cumsum(word, dtype=np.int32)
+    bounds = np.append(kept[starts] - 1, kept[-1:]).astype(np.int64)
+    # special tokens are told from ordinary words by their case
+    letters = raw[word] if b"<|" in raw.tobytes() else _LOWER[raw[word]]
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters)) if len(starts) else pa.array([], pa.large_string())
+    return np.searchsorted(starts, ends), pieces
+
+
+#: Pieces that the tokenizer's normaliser and splitter only lower-case: Latin letters of up to U+00FF,
+#: marks, or one digit. The model knows them by the usual printable stand-ins for bytes.
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=?@\[-`{}~]+").fullmatch
+_SHOWN = [c for c in range(256) if 0x20 < c < 0x7F or c > 0xA0 and c != 0xAD]
+_STAND_INS = {c: 256 + i for i, c in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
+
+
 class _WordEncoder:
-    """Encodes texts word by word, and each different word once for as long as it is remembered."""
+    """Encodes texts piece by piece, and each different piece once for as long as it is remembered."""
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        self._tokenizer = tokenizer
-        self._forget()
-
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._sizes, self._ids = np.empty(0, np.int64), np.empty(0, np.uint32)
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._known = WordIds(self._encode, np.uint32)
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        strange = [p for p in pieces if not _PLAIN(p)]
+        found = self._tokenizer.encode(strange, is_pretokenized=True, add_special_tokens=False)
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(strange))).tolist()
+        whole = found.ids
+        others = iter([whole[a:b] for a, b in zip([0, *ends], ends)])
+        shown = lambda p: p.lower() if p.isascii() else p.lower().encode().decode("latin-1").translate(_STAND_INS)
+        ids = [[t.id for t in self._model.tokenize(shown(p))] if _PLAIN(p) else next(others) for p in pieces]
+        return np.array([i for own in ids for i in own], np.uint32), np.array([len(own) for own in ids], np.int64)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._numbers) > MOST_WORDS:
-            self._forget()
-        words = split_texts(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        new = [w for w in vocabulary if w not in self._numbers]
-        if new:
-            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            self._sizes = np.append(self._sizes, np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)))
-            self._ids = np.append(self._ids, np.array(found.ids, np.uint32))
-            self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
-        number = np.array([self._numbers[w] for w in vocabulary], np.int64)[words.codes]
-        first, each = (np.cumsum(self._sizes) - self._sizes)[number], self._sizes[number]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        ids = self._ids[np.repeat(first - ends[:-1], each) + np.arange(ends[-1])]
-        return ids, np.diff(ends[words.starts])
+        starts, pieces = _cut(texts)
+        ids, each = self._known(pieces)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(each)])[starts])
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,14 +148,15 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, end_id: int, by_word: bool = True, parts: int | None = None
+    docs: DataFrame, path: str, tokenizer_json: str, end_id: int, by_word: bool, parts: int | None = None
 ) -> None:
     """Write the ids of every document of ``docs`` (doc_id, text) and ``end_id`` after each, in
     ascending order of doc_id (null first, repeated ids by text), as token files at ``path``.
 
-    ``tokenizer_json`` is the tokenizer's definition. ``by_word`` encodes each different word
-    once, which is right for tokenizers that drop white space; otherwise texts are encoded
-    whole. Null and empty texts have the end id alone.
+    ``tokenizer_json`` is the tokenizer's definition. ``by_word`` encodes each different word once,
+    which is right for tokenizers that drop white space and case, take digits one by one and part
+    letters from other signs. Otherwise texts are encoded whole. The strings of special tokens
+    in a text give their ids. Null and empty texts have the end id alone.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer_json)
@@ -128,7 +164,8 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        done = 0
         # gives the ids of some texts, and how many each text has
         encoded = _WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)
         for block, rows in enumerate(text_slices(batches)):
@@ -139,7 +176,8 @@ def write_token_files(
             keep[ends - 1] = False
             out[keep] = ids
             doc_ids = rows.column("doc_id").fill_null(-(1 << 63)).to_numpy()
-            row = [rows.column("part")[0].as_py(), block, int(doc_ids[0]), len(ends), len(out), id_bytes, doc_ids.astype("<i8").tobytes(), EliasFano.encode(ends), out.tobytes()]
+            row = [rows.column("part")[0].as_py(), block, done, int(doc_ids[0]), len(ends), len(out), id_bytes, doc_ids.astype("<i8").tobytes(), EliasFano.encode(ends), out.tobytes()]
+            done += len(out)
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, TYPES)], names=NAMES)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text")
@@ -153,19 +191,17 @@ def write_token_files(
     )
 
 
-NAMES = ["part", "block", "first_id", "n_documents", "n_ids", "id_bytes", "doc_ids", "bounds", "ids"]
-TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+NAMES = ["part", "block", "start", "first_id", "n_documents", "n_ids", "id_bytes", "doc_ids", "bounds", "ids"]
+TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of token files: doc_id, start (ids of all documents before it), n_tokens
     (with the end id) and ``ids``, its ids as little-endian unsigned 32-bit numbers."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    # parts are few and known by their sums, so the running total over them is short
+    # one row a part, and parts are as many as were asked for when writing
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    starts = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("inside")).join(parts, "part")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,8 +224,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    placed = blocks.join(starts, ["part", "block"]).withColumn("start", F.col("base") + F.col("inside"))
-    return placed.drop("base", "inside").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    placed = blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("base") + F.col("start"))
+    return placed.select("start", "id_bytes", "doc_ids", "bounds", "ids").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -199,5 +235,5 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
     path = fresh_work_dir(spark, "token_files")
-    write_token_files(docs, path, definition, end_id=1)
+    write_token_files(docs, path, definition, end_id=1, by_word=True)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

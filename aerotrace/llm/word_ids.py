@@ -50,5 +50,7 @@ class WordIds:
         number = np.array(numbers, np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
         first = self._bounds[number]
         each = self._bounds[number + 1] - first
-        before = np.cumsum(each) - each
-        return self._ids[np.repeat(first - before, each) + np.arange(each.sum())], each
+        shift = first - np.cumsum(each) + each
+        places = np.repeat(shift, each)
+        places += np.arange(len(places))
+        return self._ids[places], each

@@ -181,11 +181,24 @@ def test_elias_fano_gives_back_every_number(values):
     assert [coded.select(i) for i in range(0, len(values), 501)] == values[::501]
 
 
+def test_pieces_of_words_have_the_ids_of_whole_texts():
+    """Made-up texts with special tokens, contractions, digits and signs side by side."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = token_files.Tokenizer.from_str(f.read())
+    rng = np.random.default_rng(9)
+    signs = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "don't", "I'LL", "'s", "'", "<", "|", ">", "12", "7", "ab", "Z", ".", "),", "-", " ", "\n", "\xa0", "é", "e\u0301", "漢", "=\u0338", "İ", "½", "ÀÉß", "ÿ", "Þx", "×", "ª"]
+    for strange in (3, 0):
+        texts = ["".join(signs[i] for i in rng.integers(3 - strange, len(signs), rng.integers(0, 30))) for _ in range(800)]
+        ids, sizes = token_files._WordEncoder(tokenizer)(pa.array(texts))
+        whole = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert sizes.tolist() == [len(w) for w in whole] and ids.tolist() == [i for w in whole for i in w]
+
+
 def test_token_files_give_back_the_ids(spark, docs, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
     tokenizer = token_files.Tokenizer.from_str(definition)
-    token_files.write_token_files(docs, f"{tmp_path}/tokens", definition, end_id=1)
+    token_files.write_token_files(docs, f"{tmp_path}/tokens", definition, end_id=1, by_word=True)
     found = token_files.read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
     texts = {(r["doc_id"]): r["text"] for r in docs.collect()}
     assert [r["doc_id"] for r in found] == [None, 1, 2, 3, 4, 5, 6, 7, 7, 8, 9, 10, 11]
