@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotrace.llm.filters import hash_filter, in_filter
 from aerotrace.llm.words import as_long, mixed, split_texts, text_slices, window_hashes
 from aerotrace.sources.storage import WorkTables
 
@@ -150,6 +151,19 @@ def _shingle_sets(signed: DataFrame) -> DataFrame:
     return signed.select("node", "packed").mapInArrow(listed, "node long, shingles array<long>")
 
 
+def _packed_texts(signed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(row, packed) of the rows of ``signed`` that ``candidates`` name, and few others. The texts
+    of all other rows stay where they are."""
+    wanted = signed.sparkSession.sparkContext.broadcast(hash_filter(candidates, F.xxhash64("row")))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = in_filter(wanted.value, batch.column("hash").to_numpy().view(np.uint64))
+            yield batch.select(["row", "packed"]).filter(pa.array(found))
+
+    return signed.select("row", F.xxhash64("row").alias("hash"), "packed").mapInArrow(pick, "row long, packed binary")
+
+
 def _merged(tables: WorkTables, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``classes`` (node, class) with the classes of each pair (a, b) made one, under the
     smallest number. Every pass hooks each class to its smallest neighbour."""
@@ -246,7 +260,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
     members = tables.write(members.join(buckets, "band"))
     candidates = tables.write(nodes.select("node", "row", "size").join(members.select("node").distinct(), "node"))
-    sets = tables.write(_shingle_sets(signed.select("row", "packed").join(candidates, "row")))
+    sets = tables.write(_shingle_sets(_packed_texts(signed, candidates).join(candidates, "row")))
     both = F.size(F.array_intersect("a_set", "b_set"))
     links = (
         members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()

@@ -91,9 +91,9 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
 
 
 def _opened(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """doc_id, anchors, text and tag of rows that come whole, as ``_row``."""
+    """doc_id, anchors, text and tag of rows that come whole, as ``_row`` with the tag last."""
     row = batch.column("_row")
-    return _table(doc_id=batch.column("doc_id"), anchors=batch.column("anchors"), text=row.field("text"), tag=row.field("_tag"))
+    return _table(doc_id=batch.column("doc_id"), anchors=batch.column("anchors"), text=row.field("text"), tag=row.field(row.type.num_fields - 1))
 
 
 def _repeated_windows(docs: DataFrame) -> DataFrame:
@@ -185,22 +185,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     from each other, rows without one stay whole, and so do null texts and texts of fewer
     words. Windows are told apart by 64-bit hashes.
     """
-    docs = docs.drop("n_words", "n_removed").withColumn("_tag", F.hash("text"))
-    read = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.col("_tag").alias("tag"))
+    docs = docs.drop("n_words", "n_removed")
+    tag = "_".join(["tag", *docs.columns])  # longer than any column's name, so none has it
+    read = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("tag"))
     # both joins below read this one exchange of the texts: they need the same columns, and an id in
     # every row, for which rows without one take a hash that spreads them
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("no id")))
-    dealt = docs.select(id_.alias("_id"), F.struct(*docs.columns).alias("_row")).repartition("_id")
+    dealt = docs.select(id_.alias("_id"), F.struct(*docs.columns, F.hash("text").alias(tag)).alias("_row")).repartition("_id")
     shared = _shared_anchors(read)
     near = dealt.join(shared, dealt["_id"] == shared["doc_id"], "left").where("anchors is not null")
-    mine = F.transform(F.filter("anchors", lambda a: a["tag"] == F.col("_row._tag")), lambda a: a["hash"])
+    mine = F.transform(F.filter("anchors", lambda a: a["tag"] == F.col("_row")[tag]), lambda a: a["hash"])
     runs = _repeated_windows(near.select("doc_id", "_row", mine.alias("anchors")))
-    own = F.filter("runs", lambda r: r["tag"] == F.col("_row._tag"))
+    own = F.filter("runs", lambda r: r["tag"] == F.col("_row")[tag])
     cut_words = F.pandas_udf(_cut, "text string, n_words long, n_removed long")
     cut = cut_words(F.col("_row.text"), F.transform(own, lambda r: r["first"]), F.transform(own, lambda r: r["last"]))
     joined = dealt.join(runs, dealt["_id"] == runs["doc_id"], "left").select("_row", cut.alias("_cut"))
     return joined.select(
-        *[F.col("_cut.text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c != "_tag"], "_cut.n_words", "_cut.n_removed"
+        *[F.col("_cut.text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns], "_cut.n_words", "_cut.n_removed"
     )
 
 

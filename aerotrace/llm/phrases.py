@@ -2,7 +2,8 @@
 
 Counting starts from shards of the documents. A phrase that reaches the least count over all shards
 has at least its share of it in one of them, so each shard is mined at that lower count, and what is
-frequent in any shard is a candidate. Only candidates are then counted everywhere, exactly. Mining
+frequent in any shard is a candidate. Only candidates are then counted everywhere, exactly: tasks know them by a filter
+of fixed size, which may let some rare phrases through to the count, and loses none. Mining
 knows phrases by 64-bit hashes, single words first, then longer ones whose parts are candidates.
 """
 
@@ -17,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerotrace.llm.filters import hash_filter, in_filter
 from aerotrace.llm.words import as_long, mixed, text_slices, window_hashes
 from aerotrace.sources.storage import WorkTables
 
@@ -24,11 +26,7 @@ MIN_COUNT, MAX_WORDS, TOP, SCALE = 10, 3, 2000, 1_000_000
 #: Each phrase in a longer one that has at least this share (in %) of its count goes.
 CONTAINED_PERCENT = 50
 SHARDS = 4
-#: Candidates are broadcast as a bitmap of so many bits, however many they are. A fuller bitmap
-#: lets more rare phrases through to the exact count, and loses none.
-FILTER_BITS = 1 << 26
 _SLICE_BYTES = 2 << 20
-_BUCKET = 1 << 15
 
 #: What each byte is: part of a word, a blank between words, or the end of a piece.
 _WORD, _BLANK, _BREAK = 0, 1, 2
@@ -94,11 +92,6 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
         )
 
 
-def _in_filter(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & np.uint64(FILTER_BITS - 1)
-    return filter_[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-
 def _locally_frequent(docs: DataFrame, n: int, parts: np.ndarray | None, min_count: int) -> np.ndarray:
     """A filter of all phrases of ``n`` words that some shard has often enough for ``min_count`` in
     all; ``parts`` is the filter of the phrases with one word less."""
@@ -108,7 +101,7 @@ def _locally_frequent(docs: DataFrame, n: int, parts: np.ndarray | None, min_cou
         for slice_ in _read(batches):
             words, keep = slice_.word_hashes(), slice_.whole(n)
             if parts is not None and len(keep):
-                known = _in_filter(parts, slice_.hashes(n - 1, words))
+                known = in_filter(parts, slice_.hashes(n - 1, words))
                 keep = keep & known[:-1] & known[1:]
             found, counts = np.unique(slice_.hashes(n, words)[keep], return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -116,17 +109,7 @@ def _locally_frequent(docs: DataFrame, n: int, parts: np.ndarray | None, min_cou
             )
 
     counts = docs.mapInArrow(mine, "shard byte, hash long, n int").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
-    bit = F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1
-    maps = (
-        counts.where(F.col("n") >= -(-min_count // SHARDS))
-        .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .toArrow()
-    )
-    filter_ = np.zeros((FILTER_BITS // _BUCKET, _BUCKET // 8), np.uint8)
-    for bucket, bits in zip(maps.column("bucket").to_pylist(), maps.column("bits").to_pylist()):
-        filter_[bucket - 1] = np.frombuffer(bits, np.uint8)
-    return filter_.ravel()
+    return hash_filter(counts.where(F.col("n") >= -(-min_count // SHARDS)), F.col("hash"))
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
@@ -150,7 +133,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
             for n in range(1, max_words + 1):
                 if len(hashes) < n:
                     break
-                at = np.flatnonzero(slice_.whole(n) & _in_filter(shared.value[n], slice_.hashes(n, hashes)))
+                at = np.flatnonzero(slice_.whole(n) & in_filter(shared.value[n], slice_.hashes(n, hashes)))
                 group = slice_.language[at].astype(np.int64)
                 for k in range(n):
                     _, first, group, counts = np.unique(group * size + slice_.codes[at + k], return_index=True, return_inverse=True, return_counts=True)

@@ -3,11 +3,13 @@
 Documents are ordered by a fingerprint of their text, so equal texts lie together, and this
 order is cut into many short ranges at a sample of keys drawn in proportion to size. Ranges
 that turn out too full (a large group of copies, say) are cut again, by document id within a
-text. Consecutive ranges then fill one shard after the other.
+text. Texts that take several ranges are placed first, each in one shard unless it is larger than
+a shard. The other ranges then fill up one shard after the other.
 """
 
 from bisect import bisect_right
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +24,15 @@ _LOWEST = -(1 << 63)
 def _with_ranges(keyed: DataFrame, splitters: list[tuple[int, int]]) -> DataFrame:
     """``keyed`` with the number of splitters at or below each row's (text_key, id_key)."""
 
+    texts = np.array([t for t, _ in splitters], np.int64)
+
     @F.pandas_udf("int")
     def range_of(text_key: pd.Series, id_key: pd.Series) -> pd.Series:
-        return pd.Series([bisect_right(splitters, k) for k in zip(text_key, id_key)], dtype="int32")
+        found = np.searchsorted(texts, text_key, "right").astype(np.int32)
+        # only texts with splitters of their own need their ids compared
+        for i in np.flatnonzero(np.searchsorted(texts, text_key, "left") < found):
+            found[i] = bisect_right(splitters, (text_key[i], id_key[i]))
+        return pd.Series(found)
 
     return keyed.withColumn("range", range_of("text_key", "id_key"))
 
@@ -58,16 +66,44 @@ def shard_ranges(keyed: DataFrame, shards: int, ranges: int = RANGES) -> tuple[l
         # the draw is a fixed one, so only a finer one finds new keys
         finer /= 2
         found = set(_sample(inside, finer)) | {tuple(r["high"]) for r in sizes if r["range"] in set(full)}
-        splitters = sorted(set(splitters) | found)
-    placed, done, slots = [], 0, [0] * shards
+        splitters = sorted({*splitters, *found, *((text, _LOWEST) for text, _ in found)})
+    shard_of = _placed([(r["range"], r["size"], r["low"][0], r["high"][0]) for r in sizes], shards)
+    placed, slots = [], [0] * shards
     for r in sizes:
-        shard = min(shards - 1, int((done + r["size"] / 2) * shards / total)) if total else 0
+        shard = shard_of[r["range"]]
         placed.append((r["range"], shard, slots[shard]))
         slots[shard] += r["n"]
-        done += r["size"]
     return splitters, placed
 
 
+def _placed(ranges: list[tuple[int, int, int, int]], shards: int) -> dict[int, int]:
+    """The shard of each range, given as (range, size, first text, last text) in key order."""
+    mean = sum(size for _, size, _, _ in ranges) / shards
+    blocks: list[list[tuple[int, int]]] = []
+    last = None
+    for number, size, low, high in ranges:
+        if last is None or low != last:
+            blocks.append([])
+        blocks[-1].append((number, size))
+        last = high
+    weight = lambda block: sum(size for _, size in block)
+    together = [b for b in blocks if len(b) > 1 and weight(b) <= mean]
+    single = sorted(r for b in blocks if len(b) == 1 or weight(b) > mean for r in b)
+    shard_of, load = {}, [0] * shards
+    for block in sorted(together, key=weight, reverse=True):
+        shard = load.index(min(load))
+        shard_of |= {number: shard for number, _ in block}
+        load[shard] += weight(block)
+    shard, done, room = 0, 0, mean - load[0]
+    for number, size in single:
+        while shard < shards - 1 and done + size / 2 > room:
+            shard += 1
+            room += mean - load[shard]
+        shard_of[number] = shard
+        done += size
+    return shard_of
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Sizes are UTF-8 bytes of the text plus 16 for the row, so empty texts count too."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16

@@ -64,6 +64,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) ->
             last = max(first + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
             yield batch.slice(first, last - first)
             first = last
+            # workers wait for further tasks, and would keep what this one used
+            pa.default_memory_pool().release_unused()
 
 
 def _folded(texts: pa.Array) -> pa.Array:

@@ -5,10 +5,11 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from aerotrace.llm import decontaminate, licenses, lines, mixing, near_copies, passages, quality, sharding, token_files, toxicity
 
-SCHEMA = "doc_id long, text string, lang string, source string, kept string, shard string, size string, _text string"
+SCHEMA = "doc_id long, text string, lang string, source string, kept string, shard string, size string, _text string, _tag string"
 
 
 def words(first, n, prefix="w"):
@@ -23,7 +24,7 @@ def docs(spark):
         (5, None), (6, ""), (None, words(900, 60)), (7, "short text"), (7, "short text"), (8, "same " * 300),
         (9, "a line\nb line\nc line\nown line"), (10, "new line\na line\n\nb line\nc line"), (11, "Released under the MIT License."),
     ]
-    rows = [(i, t, None if i == 3 else "en", None if i == 4 else "s", "x", "y", "z", "v") for i, t in texts]
+    rows = [(i, t, None if i == 3 else "en", None if i == 4 else "s", "x", "y", "z", "v", "t") for i, t in texts]
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 
 
@@ -91,7 +92,7 @@ def test_passages_of_smaller_ids_go(docs):
     left = {r["doc_id"]: r for r in passages.remove_repeated_passages(docs).collect()}
     assert (left[1]["n_removed"], left[2]["n_removed"], left[3]["n_removed"], left[4]["n_removed"]) == (0, 80, 79, 55)
     assert left[3]["text"] == "other" and left[4]["text"] == words(500, 30) + "\n" + words(600, 30)
-    assert left[5]["text"] is None and left[None]["n_removed"] == 0
+    assert left[5]["text"] is None and left[None]["n_removed"] == 0 and {r["_tag"] for r in left.values()} == {"t"}
 
 
 def test_runs_of_three_lines_go(docs):
@@ -150,6 +151,17 @@ def test_shards_are_gapless_and_even(spark):
     assert len(sizes) == 5 and sizes.max() - sizes.min() < 0.05 * sizes.mean() + 200
 
 
+def test_equal_texts_share_a_shard_unless_larger_than_one(spark):
+    """Made-up texts in groups of up to a tenth of a shard, and one group of two shards."""
+    groups = [(f"text {i} " * 20, 1 + i % 40) for i in range(400)] + [("hot " * 45, 3500)]
+    rows = [(t,) for t, n in groups for _ in range(n)]
+    made = spark.createDataFrame(rows, "text string").withColumn("doc_id", F.monotonically_increasing_id()).repartition(6)
+    found = sharding.into_shards(made, 8).groupBy("text").agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("n")).collect()
+    assert [r["shards"] for r in found if r["n"] < 3500] == [1] * 400
+    sizes = [r[0] for r in sharding.into_shards(made, 8).groupBy("shard").agg(F.sum(F.length("text") + 16)).select("sum((length(text) + 16))").collect()]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) < 0.05 * sum(sizes) / 8
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), (None, 500)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
