@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotrace.llm.filters import may_be_among
 from aerotrace.llm.words import split_texts, text_slices
 from aerotrace.sources.storage import WorkTables
 
@@ -206,10 +207,15 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, within:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without those that hold a window of any item word for word. Texts decide, so
-    equal texts go together, and null texts stay."""
-    index = WorkTables(docs.sparkSession, "decontaminate").write(build_index(docs))
-    texts = find_items(index, items, window).where("exact").select(F.col("text_key").alias("_text_key")).distinct()
-    return docs.join(texts, F.xxhash64(docs["text"]) == texts["_text_key"], "left_anti")
+    equal texts go together, and null texts stay. Only texts that a filter can't clear are
+    exchanged to compare them with the contaminated ones."""
+    tables = WorkTables(docs.sparkSession, "decontaminate")
+    index = tables.write(build_index(docs))
+    texts = tables.write(find_items(index, items, window).where("exact").select("text_key").distinct())
+    rows = docs.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_text"))
+    marked = rows.withColumn("_suspect", may_be_among(F.col("_text"), texts, F.col("text_key")))
+    cleared = marked.where("_suspect").join(texts, F.col("_text") == F.col("text_key"), "left_anti")
+    return marked.where("not _suspect").unionByName(cleared).select("_row.*")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

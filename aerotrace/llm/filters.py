@@ -1,6 +1,7 @@
 """Filters of fixed size for 64-bit hashes, to pass over rows before they are exchanged."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,14 @@ def in_filter(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned ``hashes`` may be in the filter; all that are in it, are."""
     bit = hashes & np.uint64(FILTER_BITS - 1)
     return bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def may_be_among(hashes: Column, others: DataFrame, other_hashes: Column) -> Column:
+    """False for rows whose 64-bit hash is surely none of ``other_hashes`` of ``others``."""
+    bitmap = others.sparkSession.sparkContext.broadcast(hash_filter(others, other_hashes))
+
+    @F.arrow_udf("boolean")
+    def test(found: pa.Array) -> pa.Array:
+        return pa.array(in_filter(bitmap.value, found.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return test(hashes)
