@@ -66,3 +66,29 @@ def rotation_conflicts(flights: DataFrame) -> DataFrame:
         "flight_id", F.explode(issues).alias("issue"), F.col("next.flight_id").alias("next_flight_id"), "aircraft_id",
         minutes_between("next.start", "landing").alias("gap_minutes"),
     )
+
+
+def knock_on_delays(flights: DataFrame) -> DataFrame:
+    """Flights that left late because their aircraft came in late, each with the flight where the
+    chain of such delays began.
+
+    A flight's inbound is the one its aircraft flew right before, by start and then flight_id. The
+    flight is knocked on when the inbound brought the aircraft to its origin after its scheduled
+    departure, but no later than its start. Chains are runs of knocked-on flights in that order, so
+    their root is the last flight before them that wasn't knocked on.
+    """
+    in_order = Window.partitionBy("aircraft_id").orderBy("start", "flight_id")
+    inbound = F.lag(F.struct("flight_id", "destination_id", "landing")).over(in_order)
+    came_late = (
+        (F.col("inbound.destination_id") == F.col("origin_id"))
+        & (F.col("inbound.landing") > F.col("scheduled_departure_time"))
+        & (F.col("inbound.landing") <= F.col("start"))
+    )
+    numbered = flights.withColumns({"inbound": inbound, "leg": F.row_number().over(in_order)}).withColumn("late", F.coalesce(came_late, F.lit(False)))
+    roots = F.last(F.when(~F.col("late"), F.struct("flight_id", "leg")), ignorenulls=True)
+    chained = numbered.withColumn("root", roots.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return chained.where("late").select(
+        "flight_id", "aircraft_id", F.col("inbound.flight_id").alias("inbound_flight_id"),
+        minutes_between("inbound.landing", "scheduled_departure_time").alias("waited_minutes"),
+        F.col("root.flight_id").alias("root_flight_id"), (F.col("leg") - F.col("root.leg")).alias("chain_length"),
+    )

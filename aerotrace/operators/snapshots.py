@@ -412,3 +412,24 @@ def feed_poll_coverage(snapshots: DataFrame) -> DataFrame:
     return out.withColumn(
         "coverage", F.try_divide(F.col("reported_polls").cast("double"), F.col("expected_polls").cast("double"))
     )
+
+
+#: What tells a flight apart from others in the log and in the route plans, when its id is lost.
+_FLIGHT_TRAITS = ["airline", "departure_airport", "arrival_airport", "scheduled_departure_time", "actual_departure_time"]
+
+
+def restore_flight_ids(snapshots: DataFrame, plans: DataFrame) -> DataFrame:
+    """``snapshots`` with the id of the one planned flight that a row without an id fits: same
+    airline, airports (text exactly) and departure times. Rows that fit none or several keep their
+    null, as do rows with a null among these; nothing else changes, and a second run changes nothing.
+
+    Only rows without an id are exchanged. ``plans`` are those of :func:`aerotrace.operators.routes.route_plans`.
+    """
+    known = plans.groupBy(*_FLIGHT_TRAITS).agg(F.min("flight_id").alias("_found"), F.max("flight_id").alias("_other"))
+    known = known.where(F.col("_found") == F.col("_other")).select(*[F.col(c).alias(f"_{c}") for c in _FLIGHT_TRAITS], "_found")
+    lost = snapshots.where(F.col("flight_id").isNull())
+    same = [
+        (parse_iso_ntz(lost[c].cast("string")) if c.endswith("_time") else lost[c]) == known[f"_{c}"] for c in _FLIGHT_TRAITS
+    ]
+    restored = lost.join(known, same, "left").select(*[F.col("_found").alias(c) if c == "flight_id" else lost[c] for c in snapshots.columns])
+    return snapshots.where(F.col("flight_id").isNotNull()).unionByName(restored)

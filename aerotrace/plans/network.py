@@ -1,8 +1,10 @@
 """Graph jobs over the scheduled route network."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotrace.operators import network
+from aerotrace.operators import journeys, network
 from aerotrace.sources import tables
 
 
@@ -74,3 +76,11 @@ reach(node, root) AS (
 ),
 comp AS (SELECT node AS airport_id, min(root) AS component_id FROM reach GROUP BY 1)
 SELECT airport_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
+
+
+JOURNEY_START = datetime.datetime(2025, 3, 15)
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str, start: datetime.datetime = JOURNEY_START) -> DataFrame:
+    """How soon each airport can be reached from every other by scheduled flights from ``start`` on."""
+    return journeys.earliest_arrivals(tables.flight_schedule(spark, tables_dir), tables.airports(spark, tables_dir), start)

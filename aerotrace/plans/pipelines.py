@@ -127,6 +127,13 @@ def compact_log(spark: SparkSession, table: str, root: str) -> None:
     publish_table(spark, table, rows, root, partition_by="observed_date")
 
 
+def restore_log_ids(spark: SparkSession, table: str, schedule: DataFrame, airports: DataFrame, root: str) -> None:
+    """Replace the catalog table ``table``, a snapshot log partitioned by observed_date, with its
+    rows after lost flight ids are restored from the schedule, in one commit."""
+    rows = snapshots.restore_flight_ids(spark.table(table), routes.route_plans(schedule, airports))
+    publish_table(spark, table, rows.withColumn("observed_date", F.to_date("observed_at")), root, partition_by="observed_date")
+
+
 def quarantine_schedule(spark: SparkSession, schedule: DataFrame, airports: DataFrame, quarantine_path: str) -> DataFrame:
     """Write every scheduled flight that can't be planned, with each rule it breaks, as the quarantine
     table at ``quarantine_path`` (replaced); return the other flights, which go on to planning."""

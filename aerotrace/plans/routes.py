@@ -400,3 +400,27 @@ n AS (
 )
 SELECT flight_id, 'overlap' AS issue, next_flight_id, aircraft_id, gap_minutes FROM n WHERE next_start < landing
 UNION ALL SELECT flight_id, 'wrong_airport', next_flight_id, aircraft_id, gap_minutes FROM n WHERE next_origin <> destination_id"""
+
+
+def knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights that left late because their aircraft came in late, and where that began."""
+    return rotations.knock_on_delays(_rotations(spark, tables_dir))
+
+
+KNOCK_ON_DELAYS_SQL = f"""
+WITH RECURSIVE {PLANNABLE_CTE},
+f AS (
+  SELECT p.*, a.aircraft_id, s.scheduled_departure_time AS due, row_number() OVER (PARTITION BY a.aircraft_id ORDER BY p.start, p.flight_id) AS leg
+  FROM planned p JOIN flight_aircraft a USING (flight_id) JOIN flight_schedule s USING (flight_id) WHERE a.aircraft_id IS NOT NULL
+),
+late AS (
+  SELECT f.flight_id, f.aircraft_id, i.flight_id AS inbound_flight_id, (epoch_us(i.landing) - epoch_us(f.due)) / 60000000.0 AS waited_minutes
+  FROM f JOIN f i ON f.aircraft_id = i.aircraft_id AND f.leg = i.leg + 1
+  WHERE i.destination_id = f.origin_id AND i.landing > f.due AND i.landing <= f.start
+),
+back AS (
+  SELECT flight_id, inbound_flight_id AS at, 1 AS steps FROM late
+  UNION ALL SELECT b.flight_id, l.inbound_flight_id, steps + 1 FROM back b JOIN late l ON b.at = l.flight_id
+)
+SELECT late.*, b.at AS root_flight_id, b.steps AS chain_length
+FROM late JOIN back b USING (flight_id) WHERE b.at NOT IN (SELECT flight_id FROM late)"""

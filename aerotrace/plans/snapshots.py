@@ -5,7 +5,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotrace.operators import snapshots as snap
+from aerotrace.operators import routes, snapshots as snap
 from aerotrace.plans.sqltext import haversine, iso_ts
 from aerotrace.sources import tables
 
@@ -256,3 +256,23 @@ FROM snapshot_log
 WHERE flight_id IS NOT NULL AND observed_at IS NOT NULL AND flight_status = 'active' AND current_altitude_m > 0
   AND current_location.latitude BETWEEN -90 AND 90 AND current_location.longitude BETWEEN -180 AND 180
 GROUP BY 1, 2, 3"""
+
+
+def log_keys_restored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with lost flight ids restored from the schedule.
+    :func:`aerotrace.plans.pipelines.restore_log_ids` replaces a log table with these rows."""
+    plans = routes.route_plans(tables.flight_schedule(spark, tables_dir), tables.airports(spark, tables_dir))
+    return snap.restore_flight_ids(tables.snapshot_log(spark, tables_dir), plans)
+
+
+LOG_KEYS_RESTORED_SQL = f"""
+WITH p AS (
+  SELECT s.flight_id AS id, s.airline, o.airport AS departure_airport, d.airport AS arrival_airport, s.scheduled_departure_time AS due,
+         s.scheduled_departure_time + to_minutes(CAST(s.departure_delay_minutes AS BIGINT)) AS start
+  FROM flight_schedule s JOIN airports o ON s.origin_id = o.airport_id JOIN airports d ON s.destination_id = d.airport_id
+),
+one AS (SELECT airline, departure_airport, arrival_airport, due, start, min(id) AS id FROM p GROUP BY ALL HAVING count(DISTINCT id) = 1)
+SELECT l.* REPLACE (coalesce(l.flight_id, one.id) AS flight_id)
+FROM snapshot_log l LEFT JOIN one
+  ON l.flight_id IS NULL AND l.airline = one.airline AND l.departure_airport = one.departure_airport AND l.arrival_airport = one.arrival_airport
+     AND {iso_ts('l.scheduled_departure_time')} = one.due AND {iso_ts('l.actual_departure_time')} = one.start"""

@@ -27,6 +27,7 @@ CASES = [
     (jobs.flight_snapshots, jobs.FLIGHT_SNAPSHOTS_SQL),
     (jobs.hub_turnaround_times, jobs.HUB_TURNAROUND_TIMES_SQL),
     (jobs.aircraft_rotation_conflicts, jobs.AIRCRAFT_ROTATION_CONFLICTS_SQL),
+    (jobs.knock_on_delays, jobs.KNOCK_ON_DELAYS_SQL),
 ]
 
 

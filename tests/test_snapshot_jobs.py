@@ -22,6 +22,7 @@ CASES = [
     (jobs.snapshot_log_compact, jobs.SNAPSHOT_LOG_COMPACT_SQL, None),
     (jobs.flight_trails, jobs.FLIGHT_TRAILS_SQL, None),
     (jobs.traffic_density_grid, jobs.TRAFFIC_DENSITY_GRID_SQL, None),
+    (jobs.log_keys_restored, jobs.LOG_KEYS_RESTORED_SQL, None),
 ]
 
 
