@@ -81,6 +81,15 @@ def append_records(spark: SparkSession, records: DataFrame, log_path: str) -> No
     feed.decode_snapshots(added, *feed.RECORD_KEY).write.mode("append").partitionBy("observed_date").parquet(log_path)
 
 
+def recover_cut_off_records(spark: SparkSession, records: DataFrame, log_path: str) -> DataFrame:
+    """Append the flights that are still whole in payloads cut off in transit to the typed snapshot
+    log at ``log_path``, as :func:`append_records` does with other records: a rerun adds nothing.
+    Returns the recovered rows with their place in the payload."""
+    recovered = cut_lineage(feed.recovered_records(records))
+    append_records(spark, recovered, log_path)
+    return feed.recovered_snapshots(recovered)
+
+
 def run_feed_to_reports(spark: SparkSession, records: DataFrame, log_path: str, facts_path: str, reports_dir: str,
                         older_facts: DataFrame = None) -> DataFrame:
     """From feed records to reports: append them to the snapshot log, load the log's landed

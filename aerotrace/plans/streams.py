@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from aerotrace.plans.facts import NEW_FACTS_CTE
-from aerotrace.plans.feed import GOOD_RECORDS_CTE
+from aerotrace.plans.feed import ELEMENTS_CTE, GOOD_RECORDS_CTE
 from aerotrace.plans.sqltext import FIRST_LANDING_CTE, iso_ts
 from aerotrace.schemas import FACT_SCHEMA, FEED_RECORD_SCHEMA, LOCATION_TYPE, SNAPSHOT_LOG_SCHEMA, TYPED_SNAPSHOT_SCHEMA
 from aerotrace.sources import tables
@@ -164,6 +164,20 @@ def stream_overdue_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raised.current()
 
 
+MARKER_SCHEMA = StructType(
+    [StructField("flight_id", LongType()), StructField("observed_at", TimestampNTZType())]
+    + [StructField(c, StringType() if c in ("airline", "departure_city", "arrival_city") else DoubleType()) for c in live.MARKER_COLUMNS]
+)
+
+
+def feed_to_live_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the raw feed to the live map: one current marker per flight, kept by a stream."""
+    work = fresh_work_dir(spark, "feed_to_live_map")
+    markers = KeyedChangelog(spark, f"{work}/markers", "flight_id", MARKER_SCHEMA)
+    _drain(live.start_live_map(_feed(spark, tables_dir), markers, f"{work}/checkpoint", trigger="availableNow"))
+    return markers.current()
+
+
 # Reference SQL: the final state each stream must reach once the whole table has streamed.
 
 FEED_RELAY_STREAM_SQL = f"WITH {GOOD_RECORDS_CTE} SELECT value FROM good"
@@ -210,3 +224,12 @@ a AS (SELECT flight_id, min(struct_pack(seen := observed_at, due := due)) AS fir
       WHERE epoch_us(observed_at) - epoch_us(due) >= 1800000000 GROUP BY 1)
 SELECT flight_id, first.seen AS first_overdue_at, first.due AS scheduled_arrival_time,
        (epoch_us(first.seen) - epoch_us(first.due)) / 60000000.0 AS overdue_minutes FROM a"""
+
+
+FEED_TO_LIVE_MAP_SQL = f"""
+WITH {GOOD_RECORDS_CTE}, {ELEMENTS_CTE}
+SELECT flight_id, observed_at, current_location.latitude AS latitude, current_location.longitude AS longitude, direction - 90 AS rotation_deg,
+       airline, departure_city, arrival_city, current_speed_km_h, current_altitude_m
+FROM f WHERE flight_id IS NOT NULL AND current_location.latitude IS NOT NULL AND current_location.longitude IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY flight_id ORDER BY observed_at DESC, received_at DESC, topic_partition DESC, message_offset DESC, element DESC) = 1"""

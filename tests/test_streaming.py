@@ -30,6 +30,7 @@ CASES = [
     (streams.stream_active_flights_window, streams.STREAM_ACTIVE_FLIGHTS_WINDOW_SQL, None),
     (streams.stream_late_message_quarantine, streams.STREAM_LATE_MESSAGE_QUARANTINE_SQL, None),
     (streams.stream_overdue_flights, streams.STREAM_OVERDUE_FLIGHTS_SQL, None),
+    (streams.feed_to_live_map, streams.FEED_TO_LIVE_MAP_SQL, None),
 ]
 
 
@@ -238,3 +239,15 @@ def test_overdue_flights_alert_once_and_again_when_revised(spark):
             alerts.start_overdue_alerts(source, raised, f"{work}/ck", trigger="availableNow").awaitTermination()
     sent = [(r.flight_id, r.first_overdue_at, r.overdue_minutes) for r in raised.history().orderBy("batch_id", "flight_id").collect()]
     assert sent == [(1, at(40), 40.0), (1, at(35), 35.0), (2, at(30), 30.0), (1, at(35), 95.0)]
+
+
+def test_live_map_is_the_same_in_any_order_and_after_a_restart(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = _split(spark, f"{tables_dir('odd')}/feed_messages.parquet", 4, f"{work}/parts")
+    markers = KeyedChangelog(spark, f"{work}/markers", "flight_id", streams.MARKER_SCHEMA)
+    for arrived in (parts[3:], parts[:3]):
+        _stage(arrived, f"{work}/inbox")
+        live.start_live_map(folder_stream(spark, f"{work}/inbox", FEED_RECORD_SCHEMA, 1), markers, f"{work}/ck", trigger="availableNow").awaitTermination()
+    assert markers.history().select("batch_id").distinct().count() > 1
+    expected = streams.feed_to_live_map(spark, tables_dir("odd"))
+    assert_same_rows(rows_of_spark(markers.current(), expected.columns), rows_of_spark(expected, expected.columns))
