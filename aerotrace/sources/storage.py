@@ -9,6 +9,7 @@ error, since each machine would write to its own disk.
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return WorkTables(df.sparkSession, "lineage").write(df)
 
 
+def finished_or_written(spark: SparkSession, folder: str, table: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table that an earlier run finished under ``folder``, else that of ``table()``, written there.
+
+    Every attempt writes to a new folder of its own, so what a stopped run left behind is neither
+    read nor touched.
+    """
+    sc = spark.sparkContext
+    marks = sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")
+    finished = marks.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marks)
+    if finished:
+        return spark.read.parquet(finished[0].getPath().getParent().toString())
+    rows, path = table(), f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class WorkTables:
     """Intermediate Parquet tables of one run, in a fresh folder under the checkpoint root."""
 

@@ -5,10 +5,12 @@ that go on. All stages but the last keep the columns of ``documents``; the last
 shard and its place there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotrace.llm import decontaminate, mixing, near_copies, quality, sharding
-from aerotrace.sources.storage import WorkTables
+from aerotrace.sources.storage import finished_or_written, fresh_work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,10 +47,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents in ``tables_dir``."""
-    tables = WorkTables(spark, "corpus")
+def run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All stages over the documents in ``tables_dir``.
+
+    Each stage's table is written under ``work_dir``, on storage that all executors share (default:
+    a new folder under the checkpoint root). A run with the ``work_dir`` of one that was stopped
+    goes on after the last stage that finished; take a new one when the documents have changed.
+    """
+    folder = work_dir or fresh_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = tables.write(stage(spark, docs, tables_dir))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = finished_or_written(spark, f"{folder}/{number}-{name.replace(' ', '-')}", partial(stage, spark, docs, tables_dir))
     return docs
