@@ -76,3 +76,15 @@ def test_airports_are_broadcast(spark, folder):
 def test_latest_state_is_an_aggregate(spark, folder):
     plan = plan_of(snapshots.latest_state_as_of(spark, folder))
     assert "Window" not in plan and "Aggregate" in plan
+
+
+def test_observed_flights_are_exchanged_before_they_meet_the_polls(spark, folder):
+    """Pairs of flights and polls outnumber both by far: every task makes its share, and none is sorted or sent on."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(routes.flight_position_estimates(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan
