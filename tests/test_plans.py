@@ -88,3 +88,9 @@ def test_observed_flights_are_exchanged_before_they_meet_the_polls(spark, folder
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_texts_of_a_flight_are_written_before_it_meets_the_polls(spark, folder):
+    plan = routes.flight_snapshots(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("Generate explode", 1)
+    assert " GMT" in before and " GMT" not in after
