@@ -94,3 +94,9 @@ def test_texts_of_a_flight_are_written_before_it_meets_the_polls(spark, folder):
     plan = routes.flight_snapshots(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     after, before = plan.split("Generate explode", 1)
     assert " GMT" in before and " GMT" not in after
+
+
+def test_positions_of_flights_are_never_exchanged_to_find_close_ones(spark, folder):
+    plan = plan_of(routes.close_approach_pairs(spark, folder))
+    assert "flight_schedule" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(_hour" in plan
