@@ -266,21 +266,28 @@ def poll_fleet_summary(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def compact_landed(snapshots: DataFrame) -> DataFrame:
+def compact_landed(snapshots: DataFrame, many: int = 100_000) -> DataFrame:
     """The log without the snapshots that landed flights keep repeating: rows whose landing stamp is
     later than the flight's first one, unless they are its newest. First landings and latest
     states stay, and compacting again changes nothing.
 
-    Rows without a landing stamp skip the join with the flights' first and last times.
+    Rows without a landing stamp skip the join with the flights' first and last times. So do those of
+    flights with ``many`` stamped rows or more: a join by flight would gather them in one task. These flights
+    are at most one for ``many`` rows, and every task gets their times.
     """
     landed = parse_iso_ntz("actual_landed_time")
     per_flight = snapshots.where(F.col("flight_id").isNotNull()).groupBy("flight_id").agg(
-        F.min(landed).alias("_first_landing"), F.max("observed_at").alias("_last_seen")
+        F.min(landed).alias("_first_landing"), F.max("observed_at").alias("_last_seen"), F.count(landed).alias("_stamped")
+    ).where(F.col("_stamped") > 0)
+    large = per_flight.where(F.col("_stamped") >= many).drop("_stamped")
+    others = per_flight.where(F.col("_stamped") < many).drop("_stamped")
+    repeats = F.coalesce(
+        (landed > F.col("_first_landing")) & (F.col("observed_at").isNull() | (F.col("observed_at") < F.col("_last_seen"))), F.lit(False)
     )
-    stamped = F.col("flight_id").isNotNull() & landed.isNotNull()
-    repeats = (landed > F.col("_first_landing")) & (F.col("observed_at").isNull() | (F.col("observed_at") < F.col("_last_seen")))
-    kept = snapshots.where(stamped).join(per_flight.where(F.col("_first_landing").isNotNull()), "flight_id").where(~repeats)
-    return snapshots.where(~stamped).unionByName(kept.select(*snapshots.columns))
+    rows = snapshots.join(F.broadcast(large), "flight_id", "left")
+    by_flight = F.col("flight_id").isNotNull() & landed.isNotNull() & F.col("_first_landing").isNull()
+    kept = rows.where(by_flight).select(*snapshots.columns).join(others, "flight_id").where(~repeats)
+    return rows.where(~by_flight & ~repeats).select(*snapshots.columns).unionByName(kept.select(*snapshots.columns))
 
 
 def _bucket_of(ts, width_us: int):

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from aerotrace.operators import snapshots
 from aerotrace.plans import snapshots as jobs
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_root, register_views
@@ -78,3 +79,19 @@ def test_markers(spark):
     assert len({r.flight_id for r in rows}) == len(rows)
     r = next(r for r in rows if r.flight_id == 1)
     assert "km/h" in r.label and " m" in r.label and "<" not in r.label
+
+
+def test_rows_of_a_large_flight_are_compacted_where_they_are(spark):
+    """Made-up log: flight 1 repeats its landing 40 times, flight 2 three times, and some rows lack a stamp, a time or an id."""
+    rows = [(1, f"2025-03-01T10:{m:02d}:00", f"2025-03-01 10:{m:02d}:00") for m in range(40)]
+    rows += [(2, f"2025-03-01T11:0{m}:00", f"2025-03-01 11:0{m}:00") for m in range(3)]
+    rows += [(1, None, "2025-03-01 09:00:00"), (1, "2025-03-01T12:00:00", None), (None, "2025-03-01T12:00:00", "2025-03-01 12:00:00"), (3, "junk", None)]
+    log = spark.createDataFrame(rows, "flight_id long, actual_landed_time string, at string").selectExpr(
+        "flight_id", "actual_landed_time", "CAST(at AS TIMESTAMP_NTZ) AS observed_at"
+    )
+    expected = sorted([rows[0], rows[39], rows[40], rows[42], rows[43], rows[45], rows[46]], key=str)
+    for many in (1, 10, 100_000):
+        compacted = snapshots.compact_landed(log, many)
+        found = [(r[0], r[1], r[2] and str(r[2])) for r in compacted.collect()]
+        assert sorted(found, key=str) == expected
+    assert "Join LeftOuter" in compacted._jdf.queryExecution().optimizedPlan().toString()
