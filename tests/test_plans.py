@@ -100,3 +100,13 @@ def test_positions_of_flights_are_never_exchanged_to_find_close_ones(spark, fold
     plan = plan_of(routes.close_approach_pairs(spark, folder))
     assert "flight_schedule" in plan and "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(_hour" in plan
+
+
+def test_log_is_exchanged_once_for_the_states_at_polls(spark, folder):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(snapshots.position_at_instants_from_log(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan

@@ -95,3 +95,24 @@ def test_rows_of_a_large_flight_are_compacted_where_they_are(spark):
         found = [(r[0], r[1], r[2] and str(r[2])) for r in compacted.collect()]
         assert sorted(found, key=str) == expected
     assert "Join LeftOuter" in compacted._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("minutes", [30.0, 2000.0])
+def test_state_at_an_instant_ends_with_the_next_sighting_also_past_midnight(spark, minutes):
+    """Made-up sightings of two flights around midnight, one reported twice at an instant, with polls before, at and after them."""
+    rows = [(1, "01 23:50", "a"), (1, "02 00:00", "b"), (1, "02 00:10", "c"), (1, "02 00:10", "c"), (2, "01 23:40", "d"), (2, "04 12:00", "e")]
+    polls = ["01 23:39", "01 23:59", "02 00:00", "02 00:09", "02 00:10", "02 00:39", "02 00:40", "03 08:59", "03 09:30", "04 12:00"]
+    log = spark.createDataFrame(rows, "flight_id long, at string, flight_status string").selectExpr(
+        "flight_id", "CAST('2025-03-' || at || ':00' AS TIMESTAMP_NTZ) AS observed_at", "flight_status"
+    )
+    instants = spark.createDataFrame(list(enumerate(polls)), "poll_id long, at string").selectExpr(
+        "poll_id", "CAST('2025-03-' || at || ':00' AS TIMESTAMP_NTZ) AS observed_at"
+    )
+    time = lambda text: int(text[:2]) * 1440 + int(text[3:5]) * 60 + int(text[6:])
+    expected = set()
+    for i, poll in enumerate(polls):
+        for flight in (1, 2):
+            seen = [(time(at), state) for f, at, state in rows if f == flight and time(poll) - minutes < time(at) <= time(poll)]
+            expected |= {(i, flight, max(seen)[1])} if seen else set()
+    found = snapshots.states_at_instants(log, instants, minutes, ["flight_status"]).collect()
+    assert len(found) == len(expected) and {(r.poll_id, r.flight_id, r.flight_status) for r in found} == expected
