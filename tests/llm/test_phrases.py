@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,14 @@ def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     empty = spark.createDataFrame([(None, None)], "text string, lang string").select(F.col("text"), "lang")
     assert phrases.collocations(empty).count() == 0
+
+
+@pytest.mark.parametrize("made", [[0, 0, 1, (1 << 32) - 1, 1 << 22, (1 << 22) - 1, 0], np.random.default_rng(3).integers(0, 1 << 32, 1 << 21)])
+def test_hashes_are_exchanged_whole_and_small(made):
+    """Made-up hashes; a row for each would take eleven bytes when compressed."""
+    made = np.array(made, np.uint32)
+    packed = phrases._packed(made)
+    steps = packed["steps"].to_pylist()
+    assert np.array_equal(np.concatenate([phrases._unpacked(s) for s in steps]), np.sort(made))
+    assert packed["part"].to_pylist() == sorted(set((made >> 22).tolist()))
+    assert len(pa.compress(b"".join(steps), "lz4")) < 2.5 * len(made) + 100
