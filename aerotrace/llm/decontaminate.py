@@ -23,6 +23,7 @@ WINDOW = 10
 BLOCK_CHARS = 10_000_000
 #: Windows and possible starts that a task holds at a time; any numbers give the same matches.
 MOST_WINDOWS, MOST_STARTS = 1 << 16, 1 << 20
+_SEGMENT_BYTES = 2 << 20
 SEGMENT_SCHEMA = "documents struct<doc_id: array<bigint>, text_key: array<bigint>>, starts binary, words binary, word_starts binary, places binary"
 HIT_SCHEMA = "doc_id long, text_key long, n_words long, start int, length int, item_id string, exact boolean"
 
@@ -31,7 +32,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """Segments of a positional index over ``docs`` (doc_id, text). Null texts have no words."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SEGMENT_BYTES):
             words = split_texts(rows.column("text"), folded=True)
             hashes = words.hashes()
             order = np.argsort(hashes, kind="stable")

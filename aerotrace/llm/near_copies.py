@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrace.llm.filters import hash_filter, in_filter
+from aerotrace.llm.filters import hash_filter, in_filter, may_be_among
 from aerotrace.llm.words import as_long, mixed, split_texts, text_slices, window_hashes
 from aerotrace.sources.storage import WorkTables
 
@@ -280,20 +280,25 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every class of near copies, that with the smallest doc_id (null
-    last, then by text); of rows with the same id and text, one. Texts without words all stay."""
-    classes = near_copy_classes(docs)
+    last, then by text); of rows with the same id and text, one. Texts without words all stay.
+    Only rows that a filter can't clear are exchanged, to drop them or their repeats."""
+    classes = near_copy_classes(docs).where("class is not null")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    kept = classes.where("class is not null").groupBy("class").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_key")
+    first = classes.groupBy("class").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_key", F.lit(True).alias("kept"))
     counts = classes.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.count(F.lit(1)).alias("n"))
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
-    chosen = WorkTables(docs.sparkSession, "near_copies").write(
-        kept.join(counts, same("doc_id", "_id") & same("text_key", "_key")).select("_id", "_key", "n")
-        .unionByName(classes.where("class is null").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.lit(1).cast("long").alias("n")))
+    surplus = WorkTables(docs.sparkSession, "near_copies").write(
+        counts.join(first, same("doc_id", "_id") & same("text_key", "_key"), "left")
+        .select("_id", "_key", F.coalesce("kept", F.lit(False)).alias("kept"), "n")
+        .where("not kept or n > 1")
     )
     rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_doc"), F.xxhash64("text").alias("_text"))
-    here = lambda only: rows.join(only, same("_doc", "_id") & same("_text", "_key"), "left_semi")
-    once = here(chosen.where("n = 1"))
-    repeated = here(chosen.where("n > 1")).dropDuplicates(["_doc", "_text"])
+    may_be_in = lambda only: may_be_among(F.xxhash64("_doc", "_text"), only, F.xxhash64("_id", "_key"))
+    met = lambda some, only, how: some.join(only, same("_doc", "_id") & same("_text", "_key"), how)
+    marked = rows.withColumn("_suspect", may_be_in(surplus))
+    once = marked.where("not _suspect").unionByName(met(marked.where("_suspect"), surplus, "left_anti")).drop("_suspect")
+    repeats = surplus.where("kept")
+    repeated = met(rows.where(may_be_in(repeats)), repeats, "left_semi").dropDuplicates(["_doc", "_text"])
     return once.unionByName(repeated).select("_row.*")
 
 

@@ -55,6 +55,15 @@ def test_near_copies_keep_the_smallest_id_and_every_other_text(docs):
     assert kept == sorted(map(str, [1, 4, 5, 6, None, 7, 8, 9, 10, 11]))
 
 
+def test_documents_that_surely_stay_are_not_exchanged(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = near_copies.keep_one_of_each(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("Scan") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize("cell", [64, 1 << 17])
 def test_near_copies_of_a_loose_group_are_linked_as_by_brute_force(spark, monkeypatch, cell):
     """Made-up variants of one text, many of them alike by less than the least similarity."""
