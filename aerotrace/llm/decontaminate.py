@@ -7,7 +7,8 @@ keeps the starts that its own places confirm; all phrases of a block of items go
 however frequent gathers in one task, and the index serves any number of test sets.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +23,33 @@ WINDOW = 10
 #: Characters of test items searched at a time, which bounds what every task is sent.
 BLOCK_CHARS = 10_000_000
 #: Windows and possible starts that a task holds at a time; any numbers give the same matches.
-MOST_WINDOWS, MOST_STARTS = 1 << 16, 1 << 20
+MOST_WINDOWS, MOST_STARTS = 1 << 16, 1 << 18
 _SEGMENT_BYTES = 2 << 20
 SEGMENT_SCHEMA = "documents struct<doc_id: array<bigint>, text_key: array<bigint>>, starts binary, words binary, word_starts binary, places binary"
 HIT_SCHEMA = "doc_id long, text_key long, n_words long, start int, length int, item_id string, exact boolean"
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """Segments of a positional index over ``docs`` (doc_id, text). Null texts have no words."""
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segment of every few megabytes of documents (doc_id, text, text_key), one in each batch."""
+    for rows in text_slices(batches, _SEGMENT_BYTES):
+        words = split_texts(rows.column("text"), folded=True)
+        hashes = words.hashes()
+        order = np.argsort(hashes, kind="stable")
+        found, first = np.unique(hashes[order], return_index=True)
+        blobs = [words.starts.astype("<i4"), found, np.append(first, len(order)).astype("<i4"), order.astype("<i4")]
+        documents = pa.array([{k: rows.column(k).to_pylist() for k in ("doc_id", "text_key")}], pa.struct([(k, pa.list_(pa.int64())) for k in ("doc_id", "text_key")]))
+        yield pa.RecordBatch.from_arrays(
+            [documents, *[pa.array([b.tobytes()], pa.binary()) for b in blobs]], names=["documents", "starts", "words", "word_starts", "places"]
+        )
+
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _SEGMENT_BYTES):
-            words = split_texts(rows.column("text"), folded=True)
-            hashes = words.hashes()
-            order = np.argsort(hashes, kind="stable")
-            found, first = np.unique(hashes[order], return_index=True)
-            blobs = [words.starts.astype("<i4"), found, np.append(first, len(order)).astype("<i4"), order.astype("<i4")]
-            documents = pa.array([{k: rows.column(k).to_pylist() for k in ("doc_id", "text_key")}], pa.struct([(k, pa.list_(pa.int64())) for k in ("doc_id", "text_key")]))
-            yield pa.RecordBatch.from_arrays(
-                [documents, *[pa.array([b.tobytes()], pa.binary()) for b in blobs]], names=["documents", "starts", "words", "word_starts", "places"]
-            )
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
 
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    return keyed.mapInArrow(segments, SEGMENT_SCHEMA)
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """Segments of a positional index over ``docs`` (doc_id, text). Null texts have no words."""
+    return _keyed(docs).mapInArrow(_segments, SEGMENT_SCHEMA)
 
 
 class _Segment:
@@ -144,8 +149,9 @@ def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str,
         yield block
 
 
-def _search(index: DataFrame, block, window: int, within: int) -> DataFrame:
-    given = index.sparkSession.sparkContext.broadcast(block)
+def _search(spark: SparkSession, block, window: int, within: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds a block of items in segments, for ``mapInArrow``."""
+    given = spark.sparkContext.broadcast(block)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = split_texts(pa.array([text for _, text in given.value], pa.string()), folded=True)
@@ -163,7 +169,9 @@ def _search(index: DataFrame, block, window: int, within: int) -> DataFrame:
             for i in range(0, len(of_size), MOST_WINDOWS)
         ]
         for batch in batches:
-            for row in batch.to_pylist():
+            # a batch may hold all segments of a task, so they are copied one by one
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 segment = _Segment(row)
                 numbers, counts = segment.numbers(hashes), np.diff(segment.starts)
                 ids, keys = (np.array(row["documents"][k], object) for k in ("doc_id", "text_key"))
@@ -184,7 +192,7 @@ def _search(index: DataFrame, block, window: int, within: int) -> DataFrame:
                             names=["doc_id", "text_key", "n_words", "start", "length", "item_id", "exact"],
                         )
 
-    return index.mapInArrow(hits, HIT_SCHEMA)
+    return hits
 
 
 def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, within: int = 2 * WINDOW) -> DataFrame:
@@ -197,22 +205,31 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, within:
     item, in any order: the last such stretch around each place of the rarest word. Items
     without words match nothing.
     """
-    tables = WorkTables(index.sparkSession, "decontaminate")
-    found = [tables.write(_search(index, block, window, within)) for block in _item_blocks(items, BLOCK_CHARS)]
-    if not found:
-        return index.sparkSession.createDataFrame([], HIT_SCHEMA)
-    for more in found[1:]:
-        found[0] = found[0].unionByName(more)
-    return found[0]
+    spark = index.sparkSession
+    tables = WorkTables(spark, "decontaminate")
+    found = [tables.write(index.mapInArrow(_search(spark, block, window, within), HIT_SCHEMA)) for block in _item_blocks(items, BLOCK_CHARS)]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], HIT_SCHEMA)
+
+
+def _contaminated_texts(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """text_key of every text that holds a window of any item word for word. Each segment is
+    searched in the task that makes it and then let go, so a task holds one at a time."""
+    spark = docs.sparkSession
+    tables = WorkTables(spark, "decontaminate")
+
+    def found(block: list[tuple[str, str]]) -> DataFrame:
+        search = _search(spark, block, window, within=0)
+        return _keyed(docs).mapInArrow(lambda batches: search(_segments(batches)), HIT_SCHEMA).select("text_key").distinct()
+
+    blocks = [tables.write(found(block)) for block in _item_blocks(items, BLOCK_CHARS)]
+    return reduce(DataFrame.unionByName, blocks) if blocks else spark.createDataFrame([], "text_key long")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without those that hold a window of any item word for word. Texts decide, so
     equal texts go together, and null texts stay. Only texts that a filter can't clear are
     exchanged to compare them with the contaminated ones."""
-    tables = WorkTables(docs.sparkSession, "decontaminate")
-    index = tables.write(build_index(docs))
-    texts = tables.write(find_items(index, items, window).where("exact").select("text_key").distinct())
+    texts = _contaminated_texts(docs, items, window)
     rows = docs.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_text"))
     marked = rows.withColumn("_suspect", may_be_among(F.col("_text"), texts, F.col("text_key")))
     cleared = marked.where("_suspect").join(texts, F.col("_text") == F.col("text_key"), "left_anti")

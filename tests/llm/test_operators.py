@@ -128,6 +128,23 @@ def test_contaminated_texts_go_and_clean_ones_stay(spark, docs):
     assert kept == {None, 5, 6, 7, 8, 9, 10, 11}
 
 
+def test_searching_documents_once_writes_no_index_of_them(spark, monkeypatch):
+    """Made-up documents of some 2 MB, one of which holds an item; items are searched in two blocks."""
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 50)
+    written = []
+
+    class Watched(decontaminate.WorkTables):
+        def write(self, df, *options):
+            written.append(super().write(df, *options))
+            return written[-1]
+
+    monkeypatch.setattr(decontaminate, "WorkTables", Watched)
+    made = spark.createDataFrame([(i, words(1000 * i, 1000)) for i in range(300)], "doc_id long, text string").coalesce(2)
+    items = spark.createDataFrame([("a", words(7100, 12)), ("b", words(20, 12, "x"))], "item_id string, text string")
+    assert {r["doc_id"] for r in decontaminate.drop_contaminated(made, items).select("doc_id").collect()} == set(range(300)) - {7}
+    assert len(written) == 2 and sum(os.path.getsize(f.removeprefix("file://")) for table in written for f in table.inputFiles()) < 20_000
+
+
 def test_words_in_another_order_are_found_as_by_brute_force(spark):
     """Made-up texts of few different words, so that each stands in many places."""
     rng = np.random.default_rng(7)
