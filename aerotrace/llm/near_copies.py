@@ -260,7 +260,9 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).where("n > 1")
     members = tables.write(members.join(buckets, "band"))
     candidates = tables.write(nodes.select("node", "row", "size").join(members.select("node").distinct(), "node"))
-    sets = tables.write(_shingle_sets(_packed_texts(signed, candidates).join(candidates, "row")))
+    # exchanged even if there are few: a task that picked texts and listed shingles would hold two Python workers
+    picked = _packed_texts(signed, candidates).join(candidates.hint("merge"), "row")
+    sets = tables.write(_shingle_sets(picked))
     both = F.size(F.array_intersect("a_set", "b_set"))
     links = (
         members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()

@@ -1,6 +1,7 @@
 """The text operators on small made-up documents, odd ones included, against plain versions."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotrace.llm import decontaminate, licenses, lines, mixing, near_copies, passages, quality, sharding, token_files, toxicity
+from aerotrace.llm.words import _folded, split_texts, text_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, shard string, size string, _text string, _tag string"
 
@@ -64,6 +66,32 @@ def test_documents_that_surely_stay_are_not_exchanged(spark, docs):
     assert plan.index("Scan") < plan.index("Exchange")
 
 
+def test_texts_are_picked_and_split_into_shingles_in_different_tasks(docs, monkeypatch):
+    plans, listed = [], near_copies._shingle_sets
+
+    def watched(picked):
+        plans.append(picked._jdf.queryExecution().executedPlan().toString())
+        return listed(picked)
+
+    monkeypatch.setattr(near_copies, "_shingle_sets", watched)
+    near_copies.near_copy_classes(docs)
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_splitting_a_slice_copies_only_its_own_texts():
+    texts = [None, "", "Some Words, \u00c4 42! " * 2000, None, "x" * 50_000, *["More of THEM. " * 1000] * 40]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    used, found = [], []
+    for rows in text_slices(iter([batch]), 50_000):
+        folded = _folded(rows.column("text"))
+        used.append(folded.buffers()[2].size if folded.buffers()[2] else 0)
+        split = split_texts(rows.column("text"), folded=True)
+        ends = zip(split.starts[:-1], split.starts[1:])
+        found += [split.vocabulary.take(pa.array(split.codes[a:b])).to_pylist() for a, b in ends]
+    assert max(used) <= 50_000
+    assert found == [re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+
+
 @pytest.mark.parametrize("cell", [64, 1 << 17])
 def test_near_copies_of_a_loose_group_are_linked_as_by_brute_force(spark, monkeypatch, cell):
     """Made-up variants of one text, many of them alike by less than the least similarity."""
