stream_late_message_quarantine: parse and exchange each payload once

Symptom: The job shuffled 147 MB and read back 508 MB for 19 MB of feed messages, because whole payloads went through every step of each micro-batch.
Evidence: The late rows, the on-time rows and the newest poll were each computed from the payloads, so every write read the deduplicated batch again and parsed its JSON; the anti join that picks the on-time rows exchanged all payloads a second time.
Fix: Each micro-batch writes record keys and times once as a narrow table, finds late rows from it, and picks the on-time records by the stored late rows. Their file size is known, so Spark broadcasts them if they are below its threshold, and otherwise exchanges the payloads as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1599 -> 582 s, shuffle 1.52 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 67 -> 69 MB; at 6 GB of input CPU 5344 -> 1751 s, shuffle 9.00 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.21 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 135 -> 38 MB; with hot keys, at 1 GB of input CPU 1502 -> 643 s, shuffle 1.52 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 67 -> 69 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerotrace.operators import feed
+from aerotrace.sources.storage import WorkTables
 from aerotrace.streaming.changelog import KeyedChangelog
 from aerotrace.streaming.feed import _start
 
@@ -50,22 +51,22 @@ def start_late_message_quarantine(records: DataFrame, late: KeyedChangelog, on_t
         t.create()
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        carried = newest.current(before_batch=batch_id).select(F.col("newest").alias("_carried"))
-        seed = carried.where(F.col("_carried").isNotNull()).select(
+        work = WorkTables(batch.sparkSession, "late_messages")
+        # payloads are parsed once; what follows reads only these narrow rows
+        timed = work.write(feed.message_latency(batch).select(*feed.RECORD_KEY, "received_at", "observed_at"))
+        carried = newest.current(before_batch=batch_id).select("newest").where(F.col("newest").isNotNull())
+        seed = carried.select(
             F.lit(-1).cast("int").alias("topic_partition"),
             F.lit(-1).cast("long").alias("message_offset"),
             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"),
-            F.to_json(
-                F.struct(F.col("_carried").alias("observed_at")), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-            ).cast("binary").alias("value"),
+            F.col("newest").alias("observed_at"),
         )
-        flagged = feed.late_records(seed.unionByName(batch), max_lag_minutes).where(F.col("message_offset") >= 0)
+        flagged = work.write(feed.late_records(seed.unionByName(timed), max_lag_minutes).where(F.col("message_offset") >= 0))
         late.write_batch(flagged, batch_id)
         on_time.write_batch(batch.join(flagged.select(*feed.RECORD_KEY), feed.RECORD_KEY, "left_anti"), batch_id)
-        seen = feed.message_latency(batch).select(F.col("observed_at").alias("m")).unionByName(
-            carried.select(F.col("_carried").alias("m"))
-        )
-        newest.write_batch(seen.agg(F.max("m").alias("newest")).withColumn("key", F.lit(0)), batch_id)
+        seen = timed.select(F.col("observed_at").alias("newest")).unionByName(carried)
+        newest.write_batch(seen.agg(F.max("newest").alias("newest")).withColumn("key", F.lit(0)), batch_id)
+        work.drop(timed, flagged)
 
     writer = feed.distinct_records(records).writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     return _start(writer, trigger)

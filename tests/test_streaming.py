@@ -17,7 +17,7 @@ from aerotrace.streaming import feed as stream_feed
 from aerotrace.streaming import alerts, live
 from aerotrace.streaming.changelog import DeltaLog, KeyedChangelog
 from aerotrace.streaming.sources import folder_stream, table_stream
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_root, register_views, tables_dir
 
@@ -134,7 +134,6 @@ def test_late_quarantine_carries_newest_poll_across_batches(spark, duck):
     of earlier batches must still be caught."""
     from aerotrace.plans.streams import LATE_SCHEMA
     from aerotrace.streaming import windows
-    from pyspark.sql.types import IntegerType, TimestampNTZType
 
     path = os.path.join(data_root(), "sf0.01")
     register_views(duck, path)
@@ -167,6 +166,40 @@ def test_late_quarantine_carries_newest_poll_across_batches(spark, duck):
     assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck, streams.STREAM_LATE_MESSAGE_QUARANTINE_SQL, cols))
 
 
+def test_late_quarantine_exchanges_no_payloads_and_keeps_odd_records(spark, tmp_path):
+    """Records made up for the test: copies, missing keys, times and payloads. Late ones are found from
+    narrow rows, and the others are stored without a further exchange."""
+    from aerotrace.streaming import windows
+
+    plans = {}
+
+    class Watched(KeyedChangelog):
+        def write_batch(self, rows, batch_id):
+            plans[os.path.basename(self.path)] = rows._jdf.queryExecution().executedPlan().toString()
+            super().write_batch(rows, batch_id)
+
+    at = lambda minutes: datetime.datetime(2025, 3, 1, 10) + datetime.timedelta(minutes=minutes)
+    poll = lambda minutes: f'{{"observed_at": "{at(minutes).isoformat()}", "flights": []}}'.encode()
+    rows = [
+        (0, 0, at(0), poll(0)), (0, 1, at(1), poll(-60)), (0, 2, at(2), poll(-61)), (0, 2, at(2), poll(-61)),
+        (0, 3, at(3), None), (0, 4, at(4), b"oops"), (0, 5, at(5), b'{"flights": []}'),
+        (0, None, at(6), poll(-90)), (None, 6, at(7), poll(-90)), (1, 0, None, poll(-70)), (1, 1, at(70), poll(70)), (1, 2, at(71), poll(0)),
+    ]
+    spark.createDataFrame(rows, FEED_RECORD_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    late = Watched(spark, f"{tmp_path}/late", ["topic_partition", "message_offset"], streams.LATE_SCHEMA)
+    on_time = Watched(spark, f"{tmp_path}/on_time", ["topic_partition", "message_offset"], FEED_RECORD_SCHEMA)
+    newest = Watched(spark, f"{tmp_path}/newest", "key", StructType([
+        StructField("newest", TimestampNTZType()), StructField("key", IntegerType())]))
+    windows.start_late_message_quarantine(folder_stream(spark, f"{tmp_path}/inbox", FEED_RECORD_SCHEMA), late, on_time, newest,
+                                          f"{tmp_path}/ck", 60.0, trigger="availableNow").awaitTermination()
+    found = {(r.topic_partition, r.message_offset): r.lateness_minutes for r in late.history().collect()}
+    assert found == {(0, 2): 61.0, (None, 6): 90.0, (1, 0): 140.0, (1, 2): 70.0}
+    kept = [(r.topic_partition, r.message_offset) for r in on_time.history().collect()]
+    assert sorted(kept, key=str) == sorted([(0, 0), (0, 1), (0, 3), (0, 4), (0, 5), (0, None), (None, 6), (1, 1)], key=str)
+    assert "ExistingRDD" not in plans["late"] + plans["newest"]
+    assert "ExistingRDD" in plans["on_time"] and "Exchange hashpartitioning" not in plans["on_time"]
+
+
 def test_replayed_batch_overwrites_its_own_output(spark):
     """A micro-batch re-run after a failure writes the same batch id again: the table and the
     counters must not double."""
