@@ -60,6 +60,20 @@ def test_scores_of_large_counts_are_exact(spark, monkeypatch):
     assert tuple(found) == ("en", 1, "x y", a, l, r, n, phrases.SCALE * a * a // (l * r))
 
 
+def test_phrases_are_exchanged_once_to_judge_and_compare_them(spark, monkeypatch):
+    """Made-up counts; joined as large tables are, without broadcasts."""
+    made = spark.createDataFrame([("en", "x y", 2, 20)], "lang string, phrase string, size int, f long")
+    monkeypatch.setattr(phrases, "phrase_counts", lambda *_: made)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = phrases.collocations(made)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # one exchange for all phrases, and one for those within longer ones
+    assert len(re.findall(r"Exchange hashpartitioning\(lang#\d+, phrase#\d+", plan)) == 2
+
+
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     empty = spark.createDataFrame([(None, None)], "text string, lang string").select(F.col("text"), "lang")
